@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -19,7 +19,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Create an empty Parquet table with `schema` at `path`; True when it was created."""
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return False
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
     return True
