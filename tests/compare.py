@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.10g}") + 0.0
+        return float(v)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9)
     if isinstance(v, dt.datetime):
@@ -44,9 +44,21 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
+def _sort_key(r):
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in r)
+
+
 def normalise(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -66,8 +78,7 @@ def diff(df, tables_dir: str, sql: str, limit: int = 5) -> str | None:
     dc, dr = duck_rows(tables_dir, sql)
     if [c.lower() for c in sc] != [c.lower() for c in dc]:
         return f"columns differ: spark {sc} duckdb {dc}"
-    if sr == dr:
+    if len(sr) == len(dr) and all(_same(a, b) for a, b in zip(sr, dr)):
         return None
-    s_only = [r for r in sr if r not in set(dr)]
-    d_only = [r for r in dr if r not in set(sr)]
-    return f"rows spark {len(sr)} duckdb {len(dr)}; spark-only {s_only[:limit]}; duckdb-only {d_only[:limit]}"
+    bad = [(a, b) for a, b in zip(sr, dr) if not _same(a, b)]
+    return f"rows spark {len(sr)} duckdb {len(dr)}; first differences (spark, duckdb): {bad[:limit]}"
