@@ -1,7 +1,16 @@
-"""Inputs shared by the jobs: the raw tables, the unified and the training table."""
+"""Inputs shared by the jobs: the raw tables, the unified and the training table.
+
+The derived tables are checkpointed into the session's shared checkpoint
+folder the first time a job needs them and reused by later jobs of the same
+session, as long as the input files are unchanged (their modification times
+are part of the key). Multi-pass jobs thus read a short lineage instead of
+re-deriving the table from the raw deliveries on every pass.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskwell.functions.keys import split_of
@@ -9,23 +18,52 @@ from riskwell.operators.unify import training_table, unified_companies
 from riskwell.sources.tables import read_table
 
 
+_materialized: dict[tuple, DataFrame] = {}
+
+
+def _fingerprint(tables_dir: str, names: tuple[str, ...]) -> tuple:
+    path = os.path.abspath(tables_dir)
+    stamps = []
+    for name in names:
+        f = os.path.join(path, f"{name}.parquet")
+        stamps.append(os.path.getmtime(f) if os.path.exists(f) else None)
+    return (path, *stamps)
+
+
+def materialized(spark: SparkSession, tables_dir: str, kind: str, build, names: tuple[str, ...]) -> DataFrame:
+    """`build()` checkpointed once per session, input files and kind."""
+    from riskwell.session import shared_dir
+
+    key = (spark.sparkContext.applicationId, kind, *_fingerprint(tables_dir, names))
+    if key not in _materialized:
+        shared_dir(spark)
+        _materialized[key] = build().checkpoint(eager=True)
+    return _materialized[key]
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
 def unified(spark: SparkSession, tables_dir: str, parse: str = "decimal", flags: bool = False) -> DataFrame:
-    return unified_companies(
-        table(spark, tables_dir, "financials"), table(spark, tables_dir, "ratios"), parse=parse, flags=flags
-    )
+    def build() -> DataFrame:
+        return unified_companies(
+            table(spark, tables_dir, "financials"), table(spark, tables_dir, "ratios"), parse=parse, flags=flags
+        )
+
+    return materialized(spark, tables_dir, f"unified:{parse}:{flags}", build, ("financials", "ratios"))
 
 
 def training(spark: SparkSession, tables_dir: str, parse: str = "unit_double") -> DataFrame:
-    return training_table(
-        table(spark, tables_dir, "financials"),
-        table(spark, tables_dir, "ratios"),
-        table(spark, tables_dir, "bankruptcies"),
-        parse=parse,
-    )
+    def build() -> DataFrame:
+        return training_table(
+            table(spark, tables_dir, "financials"),
+            table(spark, tables_dir, "ratios"),
+            table(spark, tables_dir, "bankruptcies"),
+            parse=parse,
+        )
+
+    return materialized(spark, tables_dir, f"training:{parse}", build, ("financials", "ratios", "bankruptcies"))
 
 
 def training_with_split(spark: SparkSession, tables_dir: str, seed: int = 42, validation_pct: int = 20) -> DataFrame:

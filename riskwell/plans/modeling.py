@@ -8,7 +8,6 @@ model saved by ``bankruptcy_model_training`` is the one scoring jobs load.
 
 from __future__ import annotations
 
-import os
 import time
 
 from pyspark.ml.functions import vector_to_array
@@ -31,32 +30,22 @@ from riskwell.operators.latest import first_per_key
 from riskwell.operators.quantiles import exact_percentiles
 from riskwell.operators.unify import unified_companies
 from riskwell.plans import sqltext as sq
-from riskwell.plans.inputs import table, training_with_split
+from riskwell.plans.inputs import materialized, table, training_with_split
 from riskwell.schema import LIQUIDITY, MEASURES, PROFITABILITY
 from riskwell.session import dataset_dir
 
 HOLDOUT = "holdout_boosted_trees"
 FOLDS = 5
 
-_prepared: dict[tuple, DataFrame] = {}
-
-
-def _fingerprint(tables_dir: str) -> tuple:
-    path = os.path.abspath(tables_dir)
-    stamps = []
-    for name in ("financials", "ratios", "bankruptcies"):
-        f = os.path.join(path, f"{name}.parquet")
-        stamps.append(os.path.getmtime(f) if os.path.exists(f) else None)
-    return (path, *stamps)
-
-
 def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training table with its split, checkpointed once per session and input."""
-    key = (spark.sparkContext.applicationId, *_fingerprint(tables_dir))
-    if key not in _prepared:
-        dataset_dir(spark, "models", tables_dir)
-        _prepared[key] = training_with_split(spark, tables_dir).checkpoint(eager=True)
-    return _prepared[key]
+    """The training table with its hold-out split, materialized once per session and input."""
+    return materialized(
+        spark,
+        tables_dir,
+        "training:split",
+        lambda: training_with_split(spark, tables_dir),
+        ("financials", "ratios", "bankruptcies"),
+    )
 
 
 def registry(spark: SparkSession, tables_dir: str) -> str:
@@ -157,7 +146,7 @@ def feature_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- selection ----------------------------------------------------------------------
 
 
-def model_leaderboard(spark: SparkSession, tables_dir: str, config_id: str = "all_families", parallelism: int = 3) -> DataFrame:
+def model_leaderboard(spark: SparkSession, tables_dir: str, config_id: str = "all_families", parallelism: int = 5) -> DataFrame:
     """Fit every learner the trial allows, rank by validation F1 and keep the best.
 
     The time budget is checked before each fit starts; a learner not started in
@@ -199,7 +188,7 @@ def model_leaderboard(spark: SparkSession, tables_dir: str, config_id: str = "al
     return spark.createDataFrame(rows, schema)
 
 
-def hyperparameter_grid_search(spark: SparkSession, tables_dir: str, parallelism: int = 3) -> DataFrame:
+def hyperparameter_grid_search(spark: SparkSession, tables_dir: str, parallelism: int = 6) -> DataFrame:
     """Boosted trees over depth {2, 3, 5} x rounds {20, 50}, ranked by hold-out F1."""
     grid = [(d, r) for d in (2, 3, 5) for r in (20, 50)]
 
@@ -220,7 +209,7 @@ def hyperparameter_grid_search(spark: SparkSession, tables_dir: str, parallelism
     return spark.createDataFrame(rows, schema)
 
 
-def cross_validated_f1(spark: SparkSession, tables_dir: str, parallelism: int = 3) -> DataFrame:
+def cross_validated_f1(spark: SparkSession, tables_dir: str, parallelism: int = 5) -> DataFrame:
     """Five-fold cross-validated F1 of the boosted trees over training rows."""
     train = ens.with_folds(_split(prepared(spark, tables_dir), "training"), FOLDS, "cv:42:")
     models = ens.fit_folds(train, "boosted_trees", MEASURES, FOLDS, store=f"{registry(spark, tables_dir)}/cv_boosted_trees", parallelism=parallelism)
@@ -231,7 +220,7 @@ def cross_validated_f1(spark: SparkSession, tables_dir: str, parallelism: int =
     return c.select("fold", "rows", "positives", f1(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"))
 
 
-def bagged_fold_scores(spark: SparkSession, tables_dir: str, save_folds: bool = True, parallelism: int = 3) -> DataFrame:
+def bagged_fold_scores(spark: SparkSession, tables_dir: str, save_folds: bool = True, parallelism: int = 5) -> DataFrame:
     """Out-of-fold scores for training rows and five-model mean scores for validation rows."""
     t = prepared(spark, tables_dir)
     train = ens.with_folds(_split(t, "training"), FOLDS, "fold:42:")
@@ -244,7 +233,7 @@ def bagged_fold_scores(spark: SparkSession, tables_dir: str, save_folds: bool =
     return oof.unionByName(val).select("company_id", "split", "fold", "bankrupt", "probability")
 
 
-def stacked_ensemble(spark: SparkSession, tables_dir: str, parallelism: int = 3) -> DataFrame:
+def stacked_ensemble(spark: SparkSession, tables_dir: str, parallelism: int = 8) -> DataFrame:
     """Boosted trees, random forest and logistic regression, each bagged over five
     folds, stacked under a logistic meta-model trained on out-of-fold scores."""
     t = prepared(spark, tables_dir)
@@ -252,10 +241,12 @@ def stacked_ensemble(spark: SparkSession, tables_dir: str, parallelism: int = 3)
     train = ens.with_folds(_split(t, "training"), FOLDS, "fold:42:")
     val = _split(t, "validation")
     bases = ["boosted_trees", "random_forest", "linear"]
+    jobs = [j for b in bases for j in ens.fold_jobs(train, b, MEASURES, FOLDS, store=f"{reg}/bagged_{b}")]
+    fitted = tr.fit_many(jobs, parallelism)
     oof = None
     vals = None
-    for b in bases:
-        models = ens.fit_folds(train, b, MEASURES, FOLDS, store=f"{reg}/bagged_{b}", parallelism=parallelism)
+    for i, b in enumerate(bases):
+        models = fitted[i * FOLDS : (i + 1) * FOLDS]
         o = ens.out_of_fold(models, train, ["company_id", "bankrupt"]).withColumnRenamed("probability", f"p_{b}")
         v = ens.bag_mean(models, val, ["company_id", "bankrupt"]).withColumnRenamed("probability", f"p_{b}")
         oof = o if oof is None else oof.join(o.drop("bankrupt"), "company_id")
