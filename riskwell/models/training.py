@@ -66,7 +66,7 @@ def f1_of(scored: DataFrame, label: str = "bankrupt", threshold: float = 0.5) ->
 def save(model: PipelineModel, path: str, meta: dict | None = None) -> None:
     """Save the fitted pipeline (fill values included) and a small manifest."""
     model.write().overwrite().save(f"{path}/model")
-    _write_text(f"{path}/manifest.json", json.dumps({"saved_at": time.time(), **(meta or {})}))
+    write_text(f"{path}/manifest.json", json.dumps({"saved_at": time.time(), **(meta or {})}))
 
 
 def load(path: str) -> PipelineModel:
@@ -79,7 +79,7 @@ def exists(path: str) -> bool:
 
 
 def read_manifest(path: str) -> dict:
-    return json.loads(_read_text(f"{path}/manifest.json"))
+    return json.loads(read_text(f"{path}/manifest.json"))
 
 
 def _fs(path: str):
@@ -88,14 +88,14 @@ def _fs(path: str):
     return sc, hpath, hpath.getFileSystem(sc._jsc.hadoopConfiguration())
 
 
-def _write_text(path: str, text: str) -> None:
+def write_text(path: str, text: str) -> None:
     sc, hpath, fs = _fs(path)
     out = fs.create(hpath, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
-def _read_text(path: str) -> str:
+def read_text(path: str) -> str:
     sc, hpath, fs = _fs(path)
     stream = fs.open(hpath)
     reader = sc._jvm.java.io.BufferedReader(sc._jvm.java.io.InputStreamReader(stream, "UTF-8"))

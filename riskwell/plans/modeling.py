@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from riskwell.models.learners import LABEL_COL, pipeline
 from riskwell.models.scoring import batch_score, unit_features
 from riskwell.models.trials import LEARNERS, read_trial
 from riskwell.operators import feed
+from riskwell.operators.analysis import rank_indicators
 from riskwell.operators.labels import resolve_labels
 from riskwell.operators.latest import first_per_key
 from riskwell.operators.quantiles import exact_percentiles
@@ -131,8 +133,6 @@ def feature_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = prepared(spark, tables_dir)
     prep = pipeline("boosted_trees", MEASURES)
     stages = prep.getStages()[:2]
-    from pyspark.ml import Pipeline
-
     fitted = Pipeline(stages=stages).fit(_split(t, "training"))
     out = fitted.transform(t)
     return out.select(
@@ -254,7 +254,7 @@ def stacked_ensemble(spark: SparkSession, tables_dir: str, parallelism: int = 8)
     cols = [f"p_{b}" for b in bases]
     meta = ens.fit_meta(oof, cols)
     meta.write().overwrite().save(f"{reg}/stacked/meta")
-    tr._write_text(f"{reg}/stacked/manifest.json", '{"bases": %s, "folds": %d, "meta": "meta"}' % (str(bases).replace("'", '"'), FOLDS))
+    tr.write_text(f"{reg}/stacked/manifest.json", '{"bases": %s, "folds": %d, "meta": "meta"}' % (str(bases).replace("'", '"'), FOLDS))
     scored = meta.transform(vals).select(
         "company_id", "bankrupt", vector_to_array("probability")[1].alias("probability")
     )
@@ -271,7 +271,7 @@ def refit_full_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     holdout_f1 = tr.f1_of(_validation_scores(spark, tables_dir, default_model(spark, tables_dir)))
     refit = tr.fit(t, "boosted_trees", MEASURES)
     tr.save(refit, f"{reg}/refit_boosted_trees", {"learner": "boosted_trees", "split": "all", "holdout_f1": holdout_f1})
-    tr._write_text(f"{reg}/DEFAULT", "refit_boosted_trees")
+    tr.write_text(f"{reg}/DEFAULT", "refit_boosted_trees")
     refit_f1 = tr.f1_of(tr.probability(refit, t, ["company_id", "bankrupt"]))
     rows = t.agg(F.count(F.lit(1)).alias("refit_rows"))
     return rows.select(
@@ -291,8 +291,6 @@ def feature_importance_report(spark: SparkSession, tables_dir: str) -> DataFrame
     model = default_model(spark, tables_dir)
     imps = ev.feature_importances(model, MEASURES)
     imp = spark.createDataFrame(imps, "measure string, importance double")
-    from riskwell.operators.analysis import rank_indicators
-
     corr = rank_indicators(prepared(spark, tables_dir), MEASURES).select("measure", "correlation")
     w = Window.orderBy(F.col("importance").desc(), F.col("measure"))
     return imp.join(corr, "measure", "left").select(
@@ -421,9 +419,10 @@ def score_drift_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
         return df.join(F.broadcast(edges), "measure").withColumn("bin", b)
 
     q = binned(ref_long).groupBy("measure", "bin").agg(F.count(F.lit(1)).alias("qc"))
-    q_tot = ref_long.groupBy("measure").agg(F.count(F.lit(1)).alias("qn"))
+    q_tot = q.groupBy("measure").agg(F.sum("qc").alias("qn"))
     pcount = binned(feed_long).groupBy("measure", "month", "bin").agg(F.count(F.lit(1)).alias("pc"))
-    p_tot = feed_long.groupBy("measure", "month").agg(F.count(F.lit(1)).alias("n"))
+    # Totals per measure and month come from the (small) binned counts, not another pass.
+    p_tot = pcount.groupBy("measure", "month").agg(F.sum("pc").alias("n"))
     cells = p_tot.select("measure", "month", "n", F.explode(F.sequence(F.lit(0), F.lit(9))).alias("bin"))
     joined = (
         cells.join(pcount, ["measure", "month", "bin"], "left")
@@ -433,7 +432,7 @@ def score_drift_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = F.greatest(F.coalesce(F.col("pc"), F.lit(0)) / F.col("n"), F.lit(0.0001))
     qq = F.greatest(F.coalesce(F.col("qc"), F.lit(0)) / F.col("qn"), F.lit(0.0001))
     return joined.groupBy("measure", "month", "n").agg(F.sum((p - qq) * F.log(p / qq)).alias("psi")).select(
-        "measure", "month", "n", "psi"
+        "measure", "month", F.col("n").cast("long").alias("n"), "psi"
     )
 
 

@@ -2,8 +2,8 @@
 
 Checkpoints, warehouse tables, zones, models and stream state belong in the
 shared folder the cluster names in ``spark.checkpoint.dir``. The setting is read
-from the session; only when it is unset (a local run) is a fresh local folder
-taken and recorded as the session's checkpoint folder.
+from the session. Only when it is unset (a local run) is a fresh local folder
+taken; it becomes the SparkContext's checkpoint folder for the rest of the run.
 """
 
 from __future__ import annotations
@@ -16,25 +16,37 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CONF = "spark.checkpoint.dir"
+_TABLES = ("financials", "ratios", "bankruptcies", "profiles", "field_mappings", "trial_configs")
+_local_dirs: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared working folder, set to a new local folder only when unset."""
+    """The session's shared working folder (a new local folder only when none is set)."""
+    sc = spark.sparkContext
     path = spark.conf.get(_CONF, None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = _local_dirs.get(sc.applicationId)
     if not path:
         path = tempfile.mkdtemp(prefix="riskwell-")
-        spark.conf.set(_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        _local_dirs[sc.applicationId] = path
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path
 
 
+def _input_tag(tables_dir: str) -> str:
+    """A tag of the input folder and its tables' modification times."""
+    root = os.path.abspath(tables_dir)
+    parts = [root]
+    for name in _TABLES:
+        f = os.path.join(root, f"{name}.parquet")
+        parts.append(str(os.path.getmtime(f)) if os.path.exists(f) else "-")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+
+
 def dataset_dir(spark: SparkSession, purpose: str, tables_dir: str) -> str:
-    """A stable folder for what a job derives from one set of input tables."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return _join(shared_dir(spark), purpose, tag)
+    """A stable folder for what a job derives from one version of the input tables."""
+    return _join(shared_dir(spark), purpose, _input_tag(tables_dir))
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
