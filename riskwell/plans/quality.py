@@ -68,7 +68,7 @@ def apply_field_mapping(spark: SparkSession, tables_dir: str, mapping: str = "ty
 
 
 def apply_reference_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same projection through the original job's mapping (15 texts, 7 decimals)."""
+    """The same projection through the 'reference' mapping (15 texts, 7 decimals)."""
     return apply_field_mapping(spark, tables_dir, "reference")
 
 

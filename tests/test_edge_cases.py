@@ -111,7 +111,7 @@ def test_csv_with_bom_crlf_quotes_and_nested_folders(spark, tmp_path):
     assert by_name["4"] == "x" and by_name["1"] == 'a "q", b'
 
 
-def test_reference_mapping_has_the_original_23_columns(spark):
+def test_reference_mapping_has_23_columns(spark):
     fin = spark.createDataFrame([("id_1",)], "company_id string")
     cols = {f.src_name: F.lit(" 0.5").alias(f.src_name) for f in REFERENCE_MAPPING if f.src_name != "company_id"}
     out = apply_mapping(fin.select("company_id", *cols.values()), REFERENCE_MAPPING)
