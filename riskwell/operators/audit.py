@@ -9,26 +9,31 @@ from riskwell.operators.joins import key_counts
 
 
 def key_audit(df: DataFrame, source: str, key: str) -> DataFrame:
-    """One row: rows, NULL keys, distinct and repeated keys, duplicate rows, heaviest key."""
-    per_key = df.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("c"))
+    """One row: rows, NULL keys, distinct and repeated keys, duplicate rows, heaviest key.
+
+    Exact duplicate rows share their key, so one chain of aggregations does it
+    all: distinct rows with their counts, then per key (rows and distinct rows,
+    combined map-side, so a hot key is cheap), then one global row.
+    """
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    per_key = per_row.groupBy(F.col(key).alias("k")).agg(
+        F.sum("_c").alias("c"), F.count(F.lit(1)).alias("d")
+    )
     heaviest = F.min(F.when(F.col("k").isNotNull(), F.struct((-F.col("c")).alias("neg"), F.col("k").alias("k"))))
-    keys = per_key.agg(
+    return per_key.agg(
         F.sum("c").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("c"))), F.lit(0)).alias("null_keys"),
         F.count("k").alias("distinct_keys"),
         F.count_if(F.col("k").isNotNull() & (F.col("c") >= 2)).alias("repeated_keys"),
+        (F.sum("c") - F.sum("d")).alias("duplicate_rows"),
         heaviest.alias("_top"),
-    )
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c")).agg(F.count(F.lit(1)).alias("d"))
-    # Both sides are single global aggregates; they meet on a constant key.
-    one = F.lit(1).alias("_one")
-    return keys.select("*", one).join(distinct_rows.select("*", one), "_one").select(
+    ).select(
         F.lit(source).alias("source"),
-        F.col("rows").cast("long").alias("rows"),
+        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
         F.col("null_keys").cast("long").alias("null_keys"),
         "distinct_keys",
         "repeated_keys",
-        (F.col("rows") - F.col("d")).cast("long").alias("duplicate_rows"),
+        F.coalesce(F.col("duplicate_rows"), F.lit(0)).cast("long").alias("duplicate_rows"),
         F.col("_top.k").alias("top_key"),
         (-F.col("_top.neg")).cast("long").alias("top_key_rows"),
     )

@@ -142,12 +142,12 @@ def top_companies(profiles: DataFrame, k: int = 20) -> DataFrame:
     per = rows.groupBy("company_id").agg(
         F.count_distinct("request_id").alias("requests"), F.count(F.lit(1)).alias("rows")
     )
-    total = rows.agg(F.count_distinct("request_id").alias("_total"))
+    # One number: distinct requests with a company key, the denominator of share.
+    total = rows.agg(F.count_distinct("request_id")).first()[0]
     top = per.orderBy(F.col("requests").desc(), F.col("company_id")).limit(k)
-    one = F.lit(1).alias("_one")
-    ranked = top.select("*", one).join(total.select("*", one), "_one")
+    # At most k rows remain, so ranking them needs no partitioning.
     w = Window.orderBy(F.col("requests").desc(), F.col("company_id"))
-    return ranked.select(
+    return top.withColumn("_total", F.lit(total)).select(
         F.row_number().over(w).cast("int").alias("rank"),
         "company_id",
         "requests",

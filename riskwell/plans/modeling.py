@@ -16,15 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskwell.functions.keys import split_of
 from riskwell.functions.metrics import confusion_aggs, f1, precision, recall
 from riskwell.functions.timeparts import utc_month
 from riskwell.models import ensembles as ens
 from riskwell.models import evaluation as ev
 from riskwell.models import training as tr
-from riskwell.models.learners import LABEL_COL, pipeline
+from riskwell.models.learners import pipeline
 from riskwell.models.scoring import batch_score, unit_features
-from riskwell.models.trials import LEARNERS, read_trial
+from riskwell.models.trials import read_trial
 from riskwell.operators import feed
 from riskwell.operators.analysis import rank_indicators
 from riskwell.operators.labels import resolve_labels
@@ -98,9 +97,12 @@ def bankruptcy_model_training(spark: SparkSession, tables_dir: str) -> DataFrame
     counts = t.agg(
         F.count_if(F.col("split") == "training").alias("train_rows"),
         F.count_if(F.col("split") == "validation").alias("validation_rows"),
-    )
-    one = F.lit(1).alias("_one")
-    return counts.select("*", one).join(tr.confusion(scored).select("*", one), "_one").drop("_one")
+    ).first()
+    # The report is one row of bounded metrics.
+    c = tr.confusion(scored).first()
+    row = (counts.train_rows, counts.validation_rows, c.tp, c.fp, c.fn, c.tn, c.f1, c.accuracy)
+    schema = "train_rows bigint, validation_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, f1 double, accuracy double"
+    return spark.createDataFrame([row], schema)
 
 
 def fit_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
