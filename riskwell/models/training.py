@@ -59,6 +59,21 @@ def confusion(scored: DataFrame, label: str = "bankrupt", threshold: float = 0.5
     )
 
 
+def evaluate_binary(scored: DataFrame, label: str = "bankrupt", threshold: float = 0.5) -> DataFrame:
+    """Confusion counts, precision, recall, positive-class F1 and accuracy in one row."""
+    c = confusion(scored, label, threshold)
+    return c.select(
+        "tp",
+        "fp",
+        "fn",
+        "tn",
+        F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).cast("double").alias("precision"),
+        F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")).cast("double").alias("recall"),
+        "f1",
+        "accuracy",
+    )
+
+
 def f1_of(scored: DataFrame, label: str = "bankrupt", threshold: float = 0.5) -> float | None:
     return confusion(scored, label, threshold).first()["f1"]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,3 +62,30 @@ def mean_fill(df: DataFrame, cols: list[str], fit_rows: DataFrame) -> DataFrame:
             for c in df.columns
         ]
     )
+
+
+def impute_missing(
+    df: DataFrame,
+    cols: list[str],
+    strategy: str = "mean",
+    fit_rows: DataFrame | None = None,
+    value: float | None = None,
+) -> DataFrame:
+    """Fill or drop missing values of numeric columns.
+
+    strategy 'mean' or 'median' fills from statistics of `fit_rows` (default: the
+    rows themselves; the median is MLlib's, an actual element of the column),
+    'constant' fills with `value`, and 'drop' removes rows missing any column.
+    """
+    if strategy == "drop":
+        return df.na.drop(subset=cols)
+    if strategy == "constant":
+        return df.na.fill({c: value for c in cols})
+    if strategy == "mean":
+        return mean_fill(df, cols, fit_rows if fit_rows is not None else df)
+    if strategy == "median":
+        model = Imputer(strategy="median", inputCols=cols, outputCols=cols).fit(
+            (fit_rows if fit_rows is not None else df).select(*[F.col(c).cast("double").alias(c) for c in cols])
+        )
+        return model.transform(df.select(*[F.col(c).cast("double").alias(c) if c in cols else F.col(c) for c in df.columns]))
+    raise ValueError(f"unknown imputation strategy {strategy!r}")

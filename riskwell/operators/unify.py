@@ -60,15 +60,19 @@ def unified_companies(
     ratios: DataFrame,
     parse: str = "decimal",
     flags: bool = False,
+    coalesce_key: bool = True,
 ) -> DataFrame:
     """One row per company key found in either source, latest figures per source.
 
     Columns: company_id, [in_financials, in_ratios,] the 22 measures parsed by
-    `parse` under lower-case names in unified order.
+    `parse` under lower-case names in unified order. With coalesce_key=False the
+    key is taken from financials only, so companies found only in ratios get a
+    NULL company_id (the raw load's behaviour).
     """
     fin, rat = latest_sources(financials, ratios)
     joined = fin.join(rat, fin[FINANCIALS_KEY] == rat[RATIOS_KEY], "full_outer")
-    cols = [F.coalesce(fin[FINANCIALS_KEY], rat[RATIOS_KEY]).alias("company_id")]
+    key = F.coalesce(fin[FINANCIALS_KEY], rat[RATIOS_KEY]) if coalesce_key else fin[FINANCIALS_KEY]
+    cols = [key.alias("company_id")]
     if flags:
         cols += [
             fin[FINANCIALS_KEY].isNotNull().alias("in_financials"),

@@ -167,3 +167,30 @@ def test_split_is_a_function_of_the_key(spark):
     b = {r.company_id: r.s for r in four.select("company_id", split_of("company_id").alias("s")).collect()}
     assert a == b
     assert one.where(F.col("company_id") == "id_1").select(hash_bucket("company_id", "42:", 100)).first()[0] == 31
+
+
+def test_imputation_strategies_keep_or_drop_rows_as_asked(spark):
+    from riskwell.operators.cleaning import impute_missing
+
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "x double")
+    mean = sorted(r.x for r in impute_missing(df, ["x"], "mean").collect())
+    assert mean == [1.0, 2.0, 2.5, 3.0, 4.0]
+    median = sorted(r.x for r in impute_missing(df, ["x"], "median").collect())
+    assert median == [1.0, 2.0, 2.0, 3.0, 4.0]  # an actual element, not the SQL median 2.5
+    assert sorted(r.x for r in impute_missing(df, ["x"], "constant", value=0.0).collect())[0] == 0.0
+    assert impute_missing(df, ["x"], "drop").count() == 4
+
+
+def test_unified_key_is_lost_for_ratios_only_companies_without_coalescing(spark):
+    from riskwell.operators.unify import unified_companies
+    from riskwell.schema import FINANCIALS_MEASURES, RATIOS_MEASURES
+
+    ts = F.to_timestamp(F.lit("2026-01-01 00:00:00"))
+    fin = spark.createDataFrame([("id_1", "f.csv")], "company_id string, src_file string")
+    fin = fin.select("company_id", *[F.lit("0.5").alias(m) for m in FINANCIALS_MEASURES], "src_file", ts.alias("received_at"))
+    rat = spark.createDataFrame([("id_1", "r.csv"), ("id_2", "r.csv")], "ID string, src_file string")
+    rat = rat.select("ID", *[F.lit("0.25").alias(m) for m in RATIOS_MEASURES], "src_file", ts.alias("received_at"))
+    kept = {r.company_id for r in unified_companies(fin, rat).collect()}
+    lost = [r.company_id for r in unified_companies(fin, rat, coalesce_key=False).collect()]
+    assert kept == {"id_1", "id_2"}
+    assert sorted(lost, key=lambda k: (k is not None, k or "")) == [None, "id_1"]
