@@ -9,6 +9,23 @@ from pyspark.sql import functions as F
 from riskwell.functions import measures as mx
 
 
+def cast_decimal(df: DataFrame, cols: list[str], precision: int = 28, scale: int = 9, strict: bool = False) -> DataFrame:
+    """Convert text columns to DECIMAL(precision, scale), rounding half away from zero.
+
+    Lenient (default): trimmed text that is a plain or scientific number is
+    converted, anything else becomes NULL. Strict: a plain cast, which fails the
+    job on the first value that is not a number (ANSI mode).
+    """
+    dtype = f"decimal({precision},{scale})"
+
+    def conv(c: str):
+        if strict:
+            return F.col(c).cast(dtype)
+        return F.when(mx.is_number_text(c), mx.trimmed(c).try_cast(dtype))
+
+    return df.select(*[conv(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
 def invalid_columns(measures: list[str]):
     """Names of the measures whose text is present but not a number, in column order."""
     return F.array_compact(F.array(*[F.when(mx.is_invalid_text(m), F.lit(m)) for m in measures]))

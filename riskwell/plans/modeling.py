@@ -37,6 +37,8 @@ from riskwell.session import dataset_dir
 
 HOLDOUT = "holdout_boosted_trees"
 FOLDS = 5
+# Quality presets that refit the selected learner on all labelled rows.
+REFIT_PRESETS = ("good_quality", "high_quality", "best_quality")
 
 def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training table with its hold-out split, materialized once per session and input."""
@@ -151,8 +153,10 @@ def feature_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, tables_dir: str, config_id: str = "all_families", parallelism: int = 5) -> DataFrame:
     """Fit every learner the trial allows, rank by validation F1 and keep the best.
 
+    Each learner is fitted once on the training rows and scored on the hold-out.
     The time budget is checked before each fit starts; a learner not started in
-    time is listed with NULL F1.
+    time is listed with NULL F1. Under the good, high and best quality presets
+    the selected learner is then refitted on all labelled rows before it is saved.
     """
     trial = read_trial(table(spark, tables_dir, "trial_configs"), config_id)
     if not trial.valid:
@@ -177,7 +181,14 @@ def model_leaderboard(spark: SparkSession, tables_dir: str, config_id: str = "al
         rows.append((learner, allowed[learner], score, rank, rank == 1))
     best = ranked[0]
     if best[1] is not None:
-        tr.save(best[1], f"{registry(spark, tables_dir)}/selected_{config_id}", {"learner": best[0], "f1": best[2]})
+        chosen = best[1]
+        meta = {"learner": best[0], "f1": best[2], "preset": trial.quality_preset}
+        if trial.quality_preset in REFIT_PRESETS:
+            # Higher-quality presets refit the winner on every labelled row;
+            # the leaderboard keeps the hold-out score from before the refit.
+            chosen = tr.fit(prepared(spark, tables_dir), best[0], MEASURES)
+            meta["refit"] = True
+        tr.save(chosen, f"{registry(spark, tables_dir)}/selected_{config_id}", meta)
     schema = T.StructType(
         [
             T.StructField("learner", T.StringType()),

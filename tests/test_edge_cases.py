@@ -194,3 +194,12 @@ def test_unified_key_is_lost_for_ratios_only_companies_without_coalescing(spark)
     lost = [r.company_id for r in unified_companies(fin, rat, coalesce_key=False).collect()]
     assert kept == {"id_1", "id_2"}
     assert sorted(lost, key=lambda k: (k is not None, k or "")) == [None, "id_1"]
+
+
+def test_cast_decimal_lenient_and_strict(spark):
+    from riskwell.operators.cleaning import cast_decimal
+
+    df = spark.createDataFrame([(" 0.5 ", "x"), ("n/a", "y")], "v string, k string")
+    assert [r.v for r in cast_decimal(df, ["v"]).orderBy("k").collect()][1] is None
+    with pytest.raises(Exception):
+        cast_decimal(df, ["v"], strict=True).collect()
