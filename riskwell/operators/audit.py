@@ -8,14 +8,26 @@ from pyspark.sql import functions as F
 from riskwell.operators.joins import key_counts
 
 
+def row_digest(df: DataFrame):
+    """SHA-256 of a row's JSON encoding; equal rows, and in practice only they, share it."""
+    cols = [
+        F.unix_micros(F.col(f"`{f.name}`")).alias(f.name) if f.dataType.typeName() == "timestamp" else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ]
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
+
+
 def key_audit(df: DataFrame, source: str, key: str) -> DataFrame:
     """One row: rows, NULL keys, distinct and repeated keys, duplicate rows, heaviest key.
 
     Exact duplicate rows share their key, so one chain of aggregations does it
     all: distinct rows with their counts, then per key (rows and distinct rows,
-    combined map-side, so a hot key is cheap), then one global row.
+    combined map-side, so a hot key is cheap), then one global row. Rows are
+    compared through the SHA-256 digest of their JSON encoding (timestamps as
+    microseconds), so the shuffle carries a key and 64 characters per row
+    instead of the whole row.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    per_row = df.groupBy(F.col(key), row_digest(df).alias("_row")).agg(F.count(F.lit(1)).alias("_c"))
     per_key = per_row.groupBy(F.col(key).alias("k")).agg(
         F.sum("_c").alias("c"), F.count(F.lit(1)).alias("d")
     )
