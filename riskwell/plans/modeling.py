@@ -31,7 +31,7 @@ from riskwell.operators.latest import first_per_key
 from riskwell.operators.quantiles import exact_percentiles
 from riskwell.operators.unify import unified_companies
 from riskwell.plans import sqltext as sq
-from riskwell.plans.inputs import materialized, table, training_with_split
+from riskwell.plans.inputs import table, training_with_split
 from riskwell.schema import LIQUIDITY, MEASURES, PROFITABILITY
 from riskwell.session import dataset_dir
 
@@ -41,14 +41,9 @@ FOLDS = 5
 REFIT_PRESETS = ("good_quality", "high_quality", "best_quality")
 
 def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training table with its hold-out split, materialized once per session and input."""
-    return materialized(
-        spark,
-        tables_dir,
-        "training:split",
-        lambda: training_with_split(spark, tables_dir),
-        ("financials", "ratios", "bankruptcies"),
-    )
+    """The training table with its hold-out split: a projection of the training
+    table materialized once per session and input."""
+    return training_with_split(spark, tables_dir)
 
 
 def registry(spark: SparkSession, tables_dir: str) -> str:
