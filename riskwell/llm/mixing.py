@@ -24,41 +24,35 @@ def topic_of(text: Column, topics: Mapping[str, str] = TOPICS) -> Column:
     return found
 
 
-def mix_documents(
-    docs: DataFrame,
+DIMENSIONS = ["source", "lang", "topic"]
+
+
+def _mixed_by(text: Column) -> dict[str, Column]:
+    """A document's value of each dimension, and its white-space separated tokens (one at least)."""
+    text = F.coalesce(text, F.lit(""))
+    values = {c: F.coalesce(F.col(c), F.lit("(none)")) for c in ("source", "lang")} | {"topic": topic_of(text)}
+    return values | {"tokens": F.greatest(F.lit(1), F.regexp_count(text, F.lit(r"\S+"))).cast("long")}
+
+
+def mixture_rates(
+    cells: DataFrame,
     targets: Mapping[str, Mapping[str, float]] | None = None,
     flatten: float = 0.8,
-    keep: float = 0.7,
+    keep: float = 0.8,
     rounds: int = 8,
-    seed: int = 42,
-    id_col: str = "doc_id",
-    text_col: str = "text",
 ) -> DataFrame:
-    """Calibrated sampling probabilities by iterative proportional fitting.
-
-    Tokens (white-space separated) are summed per cell of source, language and
-    topic. In each of `rounds` rounds the cells' weights are raked to the target
-    shares of each dimension in turn. `targets` maps `source`, `lang` or `topic`
-    to shares by value; a dimension without targets takes its own token shares
-    to the power `flatten`, which lifts small values. Weights never exceed what
-    the cell has, so a document's probability, `keep` x weight / tokens, is 1 at
-    most. A hash of id and `seed` decides which documents are `sampled`.
-
-    Returns id, `source`, `lang`, `topic`, `tokens`, `probability` and `sampled`
-    for every row. Null sources and languages form a value of their own, `(none)`;
-    texts without tokens weigh one token. Values that `targets` leaves out get
-    no tokens. Rows with equal ids are sampled alike.
+    """Sampling probabilities per source, language and topic by iterative proportional fitting.
+
+    `cells` has `source`, `lang`, `topic` and `all_tokens`. In each of `rounds`
+    rounds the cells' weights are raked to the target shares of each dimension in
+    turn. `targets` maps a dimension to shares by value; a dimension without
+    targets takes its own token shares to the power `flatten`, which lifts small
+    values. Values that `targets` leaves out get no tokens. A weight never exceeds
+    what the cell has over `keep`, so the probability, `keep` x weight / tokens, is
+    1 at most.
     """
-    dims = ["source", "lang", "topic"]
-    text = F.coalesce(F.col("text"), F.lit(""))
-    sized = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), "source", "lang").select(
-        "doc_id",
-        *[F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in dims[:2]],
-        topic_of(text).alias("topic"),
-        F.greatest(F.lit(1), F.regexp_count(text, F.lit(r"\S+"))).cast("long").alias("tokens"),
-    )
-    sized = saved(sized, "mix-sizes")
-    cells = sized.groupBy(*dims).agg(F.sum("tokens").cast("double").alias("all_tokens"))
+    dims = DIMENSIONS
+    cells = cells.select(*dims, F.col("all_tokens").cast("double"))
     weights = cells.withColumn("weight", F.col("all_tokens"))
     for dim in dims:
         wanted = (targets or {}).get(dim)
@@ -83,8 +77,38 @@ def mix_documents(
             total = F.sum("weight").over(Window.partitionBy(dim))
             raked = F.coalesce(F.try_divide(F.col("weight") * F.col(f"{dim}_target"), total), F.lit(0.0))
             weights = weights.withColumn("weight", F.least(raked, F.col("all_tokens") / keep))
-    chance = weights.select(*dims, F.least(F.lit(1.0), keep * F.col("weight") / F.col("all_tokens")).alias("probability"))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / float(1 << 40)
-    return sized.join(chance, dims).select(
-        F.col("doc_id").alias(id_col), *dims, "tokens", "probability", (draw < F.col("probability")).alias("sampled")
+    return weights.select(*dims, F.least(F.lit(1.0), keep * F.col("weight") / F.col("all_tokens")).alias("probability"))
+
+
+def _drawn(id_col: str, seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1 << 40)) / float(1 << 40) < F.col("probability")
+
+
+def mix_documents(
+    docs: DataFrame, seed: int = 42, id_col: str = "doc_id", text_col: str = "text", **rates: object
+) -> DataFrame:
+    """The sampling probability of every document, and whether a hash of its id and `seed` draws it.
+
+    `rates` are the settings of `mixture_rates`. Returns id, `source`, `lang`,
+    `topic`, `tokens`, `probability` and `sampled`. Null sources and languages form
+    a value of their own, `(none)`. Rows with equal ids are sampled alike.
+    """
+    values = _mixed_by(F.col(text_col))
+    sized = saved(docs.select(F.col(id_col).alias("doc_id"), *[v.alias(c) for c, v in values.items()]), "mix-sizes")
+    chance = mixture_rates(sized.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("all_tokens")), **rates)
+    return sized.join(chance, DIMENSIONS).select(
+        F.col("doc_id").alias(id_col), *DIMENSIONS, "tokens", "probability", _drawn("doc_id", seed).alias("sampled")
     )
+
+
+def sample_mixture(
+    docs: DataFrame, seed: int = 42, id_col: str = "doc_id", text_col: str = "text", **rates: object
+) -> DataFrame:
+    """The drawn documents themselves, with all their columns; settings as for `mix_documents`."""
+    values = _mixed_by(F.col(text_col))
+    sized = docs.select(*[v.alias(c) for c, v in values.items()])
+    chance = mixture_rates(sized.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("all_tokens")), **rates)
+    chance = saved(chance.select(F.concat_ws("\0", *DIMENSIONS).alias("mix_cell"), "probability"), "mix-rates")
+    cell = F.concat_ws("\0", *[values[c] for c in DIMENSIONS])
+    mixed = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), cell.alias("mix_cell"))
+    return mixed.join(chance, "mix_cell").where(_drawn("id", seed)).select("doc.*")

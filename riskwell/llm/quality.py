@@ -180,3 +180,13 @@ def score_quality(docs: DataFrame, net: ByteConvNet, id_col: str = "doc_id", tex
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(score, f"`{id_col}` {id_type}, score double")
+
+
+def keep_good_texts(docs: DataFrame, net: ByteConvNet, least_score: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose whole text scores `least_score` or more."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in portions(batches, text_col, 1 << 20):
+            yield rows.filter(pa.array(net.probabilities(*text_bytes(rows[text_col])) >= least_score))
+
+    return docs.mapInArrow(choose, docs.schema)

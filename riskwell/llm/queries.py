@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskwell.llm import mixing, packing, quality, toxicity, url_filter
+from riskwell.llm import embedding_dedup, jaccard_join, language_model, mixing, packing, quality, repeats, toxicity, url_filter
 from riskwell.sources.tables import read_table
 
 #: Sections of the web that the corpus takes or leaves whatever their pages look like.
@@ -59,3 +59,28 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixture_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's probability in a mixture balanced by source, language and topic, and whether it is drawn."""
     return mixing.mix_documents(read_table(spark, tables_dir, "documents"))
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which embeddings of equal label are near copies of each other, and which one of each group stays."""
+    return embedding_dedup.link_embeddings(read_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes that occur again, and a digest of the rest."""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How usual each document's text is under an n-gram model of all documents."""
+    return language_model.score_documents(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their runs of three words."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, tables_dir, "documents"), percent=90, words=3)

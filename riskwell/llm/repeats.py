@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskwell.llm.texts import SpanHasher, mix, portions, saved, spread, text_bytes
-
-
-def _moving_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of each `width` neighbouring values, from running minima of fixed blocks."""
-    n = len(values) - width + 1
-    padded = np.append(values, np.full(-len(values) % width, np.iinfo(np.uint64).max, np.uint64)).reshape(-1, width)
-    forward = np.minimum.accumulate(padded, axis=1).ravel()
-    backward = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(backward[:n], forward[width - 1 : width - 1 + n])
+from riskwell.llm.texts import SpanHasher, mix, moving_minimum, portions, saved, spread, text_bytes
 
 
 def anchored_runs(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -39,7 +30,7 @@ def anchored_runs(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np
     at = np.arange(len(data) - gram + 1)
     hashes = span(at, at + gram)
     bits = np.uint64(int(len(data)).bit_length())
-    least = _moving_minimum((hashes >> bits << bits) | at.astype(np.uint64), length - gram + 1)
+    least = moving_minimum((hashes >> bits << bits) | at.astype(np.uint64), length - gram + 1)
     suffix = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     sizes = np.diff(starts)
     fits = np.maximum(0, sizes - length + 1)
@@ -69,6 +60,7 @@ def remove_repeats(
     text_col: str = "text",
     most_contexts: int = 20_000,
     as_text: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Cut every byte that lies in a string of `length` bytes which also starts elsewhere in the corpus.
 
@@ -83,11 +75,14 @@ def remove_repeats(
 
     Returns for every row its id, `n_bytes`, `removed` (array of start and end)
     and `kept`: the remaining bytes, or with `as_text` the remaining text without
-    characters that were cut in two. Null texts are empty. Repeated rows repeat
+    characters that were cut in two; then the columns `keep` as they were. Null texts are empty. Repeated rows repeat
     each other. Other columns are not read.
     """
     row = F.xxhash64("id", "text").alias("row")
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).select("id", "text", row)
+    others = F.struct(*[F.col(c) for c in keep]) if keep else F.lit(0)
+    texts = docs.select(
+        F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), others.alias("others")
+    ).select("id", "text", "others", row)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in portions(batches, "text"):
@@ -218,10 +213,12 @@ def remove_repeats(
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             left = pa.array(kept, pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(removed, span), left.cast(pa.string()) if as_text else left],
-                names=[id_col, "n_bytes", "removed", "kept"],
+                [batch["id"], pa.array(sizes, pa.int64()), pa.array(removed, span),
+                 left.cast(pa.string()) if as_text else left, batch["others"]],
+                names=["id", "n_bytes", "removed", "kept", "others"],
             )
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    schema = f"`{id_col}` {id_type}, n_bytes long, removed array<struct<start: long, end: long>>, kept {'string' if as_text else 'binary'}"
-    return texts.join(cuts, "row", "left").select("id", "text", "cuts").mapInArrow(cut, schema)
+    id_type, other_type = (texts.schema[c].dataType.simpleString() for c in ("id", "others"))
+    schema = f"id {id_type}, n_bytes long, removed array<struct<start: long, end: long>>, kept {'string' if as_text else 'binary'}, others {other_type}"
+    done = texts.join(cuts, "row", "left").select("id", "text", "others", "cuts").mapInArrow(cut, schema)
+    return done.select(F.col("id").alias(id_col), "n_bytes", "removed", "kept", *[F.col("others")[c].alias(c) for c in keep])

@@ -64,6 +64,15 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def moving_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each `width` neighbouring values, from running minima of fixed blocks."""
+    n = len(values) - width + 1
+    padded = np.append(values, np.full(-len(values) % width, np.iinfo(np.uint64).max, np.uint64)).reshape(-1, width)
+    forward = np.minimum.accumulate(padded, axis=1).ravel()
+    backward = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(backward[:n], forward[width - 1 : width - 1 + n])
+
+
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions of all elements of the given spans, span after span."""
     before = np.cumsum(lengths) - lengths
@@ -71,12 +80,13 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class SpanHasher:
-    """64-bit hashes of any spans of a byte array, from one pass of prefix sums."""
+    """64-bit hashes of any spans of an array of bytes or code points, from one pass of prefix sums."""
 
     def __init__(self, data: np.ndarray):
         up, self._down = _power_tables(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_CODES[data] * up[: len(data)], out=self._sums[1:])
+        codes = BYTE_CODES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + _BASE)
+        np.cumsum(codes * up[: len(data)], out=self._sums[1:])
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._down[start] + (end - start).astype(np.uint64))
