@@ -126,10 +126,14 @@ def validate_requests(requests: DataFrame, measures: list[str], max_missing: int
 
 def monthly_distinct(profiles: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC month of submission: rows, exact requests and an estimate of distinct companies."""
-    return profiles.groupBy(utc_month(F.col("submitted_at")).alias("month")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("request_id").alias("requests"),
-        F.approx_count_distinct("company_id", rsd).alias("approx_companies"),
+    by_month = profiles.withColumn("month", utc_month(F.col("submitted_at"))).groupBy("month")
+    # Apart from the exact count, the sketches stay one per month and task.
+    companies = by_month.agg(
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("company_id", rsd).alias("approx_companies")
+    )
+    requests = by_month.agg(F.count_distinct("request_id").alias("requests"))
+    return companies.join(requests, companies.month.eqNullSafe(requests.month)).select(
+        companies.month, "rows", "requests", "approx_companies"
     )
 
 

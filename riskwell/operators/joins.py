@@ -10,18 +10,15 @@ def raw_full_outer(left: DataFrame, right: DataFrame, left_key: str, right_key:
     """Full outer equi-join on differently named keys; NULL keys never match and
     repeated keys multiply.
 
-    Written as inner join plus both anti joins: adaptive execution can split a
-    skewed key's partition for those join types, which it cannot do for a full
-    outer join.
+    Rows without a key join on a hash of their content that no key equals, so
+    they spread over all partitions and each source is read once.
     """
-    cond = left[left_key] == right[right_key]
-    inner = left.join(right, cond, "inner")
-    left_only = left.join(right, cond, "left_anti")
-    right_only = right.join(left, right[right_key] == left[left_key], "left_anti")
-    cols = left.columns + [c for c in right.columns if c not in left.columns]
-    return inner.select(*cols).unionByName(left_only, allowMissingColumns=True).unionByName(
-        right_only, allowMissingColumns=True
-    ).select(*cols)
+    def keyed(df: DataFrame, key: str, side: str) -> DataFrame:
+        alone = F.concat(F.lit(f"\0{side}"), F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("string"))
+        return df.withColumn(f"_{side}_key", F.coalesce(F.col(key), alone))
+
+    joined = keyed(left, left_key, "left").join(keyed(right, right_key, "right"), F.col("_left_key") == F.col("_right_key"), "full_outer")
+    return joined.select(*[left[c] for c in left.columns], *[right[c] for c in right.columns if c not in left.columns])
 
 
 def key_counts(df: DataFrame, key: str, alias: str = "company_id") -> DataFrame:

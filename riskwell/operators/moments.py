@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _STATS = ["n", "sa", "sb", "saa", "sbb", "sab", "ones"]
+_RANGE = ["min_a", "max_a", "min_b", "max_b"]
 
 
 def _schema() -> T.StructType:
     fields = [T.StructField("measure_a", T.StringType()), T.StructField("measure_b", T.StringType())]
     fields += [T.StructField(s, T.LongType() if s in ("n", "ones") else T.DoubleType()) for s in _STATS]
+    fields += [T.StructField(s, T.DoubleType()) for s in _RANGE]
     return T.StructType(fields)
 
 
@@ -57,6 +59,8 @@ def pairwise_moments(
         s2 = np.zeros((k, k))
         sxy = np.zeros((k, k))
         ones = np.zeros(len(pairs), dtype=np.int64)
+        low = np.full((k, k), np.inf)  # [a, b]: least a over rows where b is present
+        high = np.full((k, k), -np.inf)
         seen = False
         for pdf in batches:
             seen = True
@@ -68,6 +72,10 @@ def pairwise_moments(
             s1 += x0.T @ m  # [a, b]: sum of a over rows where b is present
             s2 += (x0 * x0).T @ m
             sxy += x0.T @ x0
+            for b in range(k):
+                both_in = present & present[:, b : b + 1]
+                low[:, b] = np.minimum(low[:, b], np.where(both_in, x, np.inf).min(axis=0, initial=np.inf))
+                high[:, b] = np.maximum(high[:, b], np.where(both_in, x, -np.inf).max(axis=0, initial=-np.inf))
             if dec_cols:
                 d = pdf[[f"_d{i}" for i in range(k)]]
                 dv = d.to_numpy(dtype=float, na_value=np.nan)
@@ -86,19 +94,27 @@ def pairwise_moments(
                 "sbb": s2[ib, ia],
                 "sab": sxy[ia, ib],
                 "ones": ones,
+                "min_a": low[ia, ib],
+                "max_a": high[ia, ib],
+                "min_b": low[ib, ia],
+                "max_b": high[ib, ia],
             }
         )
 
     partial = df.select(*cols).mapInPandas(reduce, _schema())
-    return partial.groupBy("measure_a", "measure_b").agg(*[F.sum(s).alias(s) for s in _STATS])
+    return partial.groupBy("measure_a", "measure_b").agg(
+        *[F.sum(s).alias(s) for s in _STATS],
+        *[(F.min if s.startswith("min") else F.max)(s).alias(s) for s in _RANGE],
+    )
 
 
 def pearson_from_moments(moments: DataFrame) -> DataFrame:
     """Add correlation: sample covariance over the product of sample deviations,
-    NULL when n < 2 or either deviation is 0."""
+    NULL when n < 2 or either measure is constant over the shared rows."""
     n = F.col("n").cast("double")
     cov = F.col("sab") - F.col("sa") * F.col("sb") / n
     va = F.col("saa") - F.col("sa") * F.col("sa") / n
     vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    ok = (F.col("n") >= 2) & (va > 0) & (vb > 0)
+    varies = (F.col("min_a") < F.col("max_a")) & (F.col("min_b") < F.col("max_b"))
+    ok = (F.col("n") >= 2) & varies & (va > 0) & (vb > 0)
     return moments.withColumn("correlation", F.when(ok, cov / F.sqrt(va * vb)))

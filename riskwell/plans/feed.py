@@ -168,3 +168,32 @@ SELECT p.day, count(DISTINCT src_file) AS files, count(*) AS rows, count(DISTINC
   count(*) FILTER (WHERE company IS NULL) AS missing_company
 FROM p LEFT JOIN nf ON p.day = nf.day GROUP BY p.day
 """
+
+
+FEED_RETRY_LATENCY_SQL = """
+WITH requests AS (
+  SELECT request_id, min(received_at) AS first_at, epoch_us(max(received_at)) - epoch_us(min(received_at)) AS us
+  FROM profiles GROUP BY request_id)
+SELECT CAST(first_at AS DATE) AS day, count(*) AS requests, count(*) FILTER (us > 0) AS retried,
+       quantile_cont(us / 1e6, 0.5) FILTER (us > 0) AS p50_s, quantile_cont(us / 1e6, 0.9) FILTER (us > 0) AS p90_s,
+       quantile_cont(us / 1e6, 0.99) FILTER (us > 0) AS p99_s, CAST(max(us) FILTER (us > 0) AS DOUBLE) / 1e6 AS max_s
+FROM requests GROUP BY 1
+"""
+
+
+def feed_retry_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of first delivery, how long requests keep being retried.
+
+    Files close every few hours, so delays have few distinct values and the exact
+    percentiles need little memory.
+    """
+    received = F.unix_micros("received_at")
+    requests = table(spark, tables_dir, "profiles").groupBy("request_id").agg(
+        F.min(received).alias("first_us"), ((F.max(received) - F.min(received)) / F.lit(1e6)).alias("delay")
+    )
+    retried = F.when(F.col("delay") > 0, F.col("delay"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("first_us") / 86_400_000_000).cast("int"))
+    quantiles = [F.percentile(retried, F.lit(p)).alias(f"p{round(100 * p)}_s") for p in (0.5, 0.9, 0.99)]
+    return requests.groupBy(day.alias("day")).agg(
+        F.count("*").alias("requests"), F.count(retried).alias("retried"), *quantiles, F.max(retried).alias("max_s")
+    )

@@ -1,42 +1,36 @@
 """Inputs shared by the jobs: the raw tables, the unified and the training table.
 
-The derived tables are checkpointed into the session's shared checkpoint
-folder the first time a job needs them and reused by later jobs of the same
-session, as long as the input files are unchanged (their modification times
-are part of the key). Multi-pass jobs thus read a short lineage instead of
+The derived tables are written as Parquet to the session's shared folder the
+first time a job needs them and reused by later jobs of the same session, as
+long as the input files are unchanged (their paths, sizes and times are part of
+the key). Multi-pass jobs thus read a short lineage instead of
 re-deriving the table from the raw deliveries on every pass.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskwell.functions.keys import split_of
 from riskwell.operators.unify import training_table, unified_companies
-from riskwell.session import shared_dir
+from riskwell.session import input_version, run_dir
 from riskwell.sources.tables import read_table
 
 
 _materialized: dict[tuple, DataFrame] = {}
 
 
-def _fingerprint(tables_dir: str, names: tuple[str, ...]) -> tuple:
-    path = os.path.abspath(tables_dir)
-    stamps = []
-    for name in names:
-        f = os.path.join(path, f"{name}.parquet")
-        stamps.append(os.path.getmtime(f) if os.path.exists(f) else None)
-    return (path, *stamps)
-
-
 def materialized(spark: SparkSession, tables_dir: str, kind: str, build, names: tuple[str, ...]) -> DataFrame:
-    """`build()` checkpointed once per session, input files and kind."""
-    key = (spark.sparkContext.applicationId, kind, *_fingerprint(tables_dir, names))
+    """`build()` written as Parquet once per session, version of the input files and kind.
+
+    Readers get a short lineage and read only the columns that they use.
+    """
+    key = (spark.sparkContext.applicationId, kind, input_version(spark, tables_dir, names))
     if key not in _materialized:
-        shared_dir(spark)
-        _materialized[key] = build().checkpoint(eager=True)
+        path = run_dir(spark, "derived")
+        df = build()
+        df.write.parquet(path)
+        _materialized[key] = spark.read.schema(df.schema).parquet(path)
     return _materialized[key]
 
 

@@ -34,6 +34,7 @@ from riskwell.plans import sqltext as sq
 from riskwell.plans.inputs import table, training_with_split
 from riskwell.schema import LIQUIDITY, MEASURES, PROFITABILITY
 from riskwell.session import dataset_dir
+from riskwell.sources.warehouse import path_exists
 
 HOLDOUT = "holdout_boosted_trees"
 FOLDS = 5
@@ -55,18 +56,25 @@ def _split(t: DataFrame, name: str) -> DataFrame:
 
 
 def learner_model(spark: SparkSession, tables_dir: str, learner: str, params: dict | None = None, name: str | None = None):
-    """The hold-out model of a learner: loaded when saved, else fitted on training rows and saved."""
+    """Fit a learner on the training rows and save it with its settings."""
     path = f"{registry(spark, tables_dir)}/{name or 'holdout_' + learner}"
-    if tr.exists(path):
-        return tr.load(path)
     model = tr.fit(_split(prepared(spark, tables_dir), "training"), learner, MEASURES, params)
     tr.save(model, path, {"learner": learner, "params": params or {}, "split": "training"})
-    return tr.load(path)
+    return model
 
 
 def default_model(spark: SparkSession, tables_dir: str):
-    """The saved hold-out boosted-tree model (trained here only when none is saved yet)."""
-    return learner_model(spark, tables_dir, "boosted_trees", name=HOLDOUT)
+    """The saved hold-out boosted-tree model for scoring (trained here only when none is saved yet)."""
+    path = f"{registry(spark, tables_dir)}/{HOLDOUT}"
+    return tr.load(path) if tr.exists(path) else learner_model(spark, tables_dir, "boosted_trees", name=HOLDOUT)
+
+
+def rollout_model(spark: SparkSession, tables_dir: str):
+    """The model that the last refit made the default (refitted here only when none was yet)."""
+    reg = registry(spark, tables_dir)
+    if not path_exists(spark, f"{reg}/DEFAULT"):
+        refit_full_model(spark, tables_dir)
+    return tr.load(f"{reg}/{tr.read_text(f'{reg}/DEFAULT').strip()}")
 
 
 def _validation_scores(spark: SparkSession, tables_dir: str, model) -> DataFrame:
@@ -104,7 +112,7 @@ def bankruptcy_model_training(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def fit_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation scores of the hold-out gradient-boosted trees."""
-    return _with_prediction(_validation_scores(spark, tables_dir, default_model(spark, tables_dir)))
+    return _with_prediction(_validation_scores(spark, tables_dir, learner_model(spark, tables_dir, "boosted_trees")))
 
 
 def fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,12 +153,13 @@ def feature_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- selection ----------------------------------------------------------------------
 
 
-def model_leaderboard(spark: SparkSession, tables_dir: str, config_id: str = "all_families", parallelism: int = 5) -> DataFrame:
+def model_leaderboard(spark: SparkSession, tables_dir: str, config_id: str = "all_families", time_limit_s: float | None = None) -> DataFrame:
     """Fit every learner the trial allows, rank by validation F1 and keep the best.
 
     Each learner is fitted once on the training rows and scored on the hold-out.
-    The time budget is checked before each fit starts; a learner not started in
-    time is listed with NULL F1. Under the good, high and best quality presets
+    Learners are fitted in turn, each with all executors. The time budget (the
+    trial's unless `time_limit_s` is given) is checked before each fit but the
+    first; a learner not started in time is listed with NULL F1. Under the good, high and best quality presets
     the selected learner is then refitted on all labelled rows before it is saved.
     """
     trial = read_trial(table(spark, tables_dir, "trial_configs"), config_id)
@@ -158,18 +167,14 @@ def model_leaderboard(spark: SparkSession, tables_dir: str, config_id: str = "al
         raise ValueError(f"trial {config_id!r} cannot run: {trial.reason}")
     allowed = trial.learners()
     start = time.monotonic()
-    budget = float(trial.time_limit_s)
-
-    def job(learner: str):
-        def run():
-            if time.monotonic() - start > budget:
-                return learner, None, None
-            model = learner_model(spark, tables_dir, learner)
-            return learner, model, tr.f1_of(_validation_scores(spark, tables_dir, model))
-
-        return run
-
-    results = tr.fit_many([job(l) for l in allowed], parallelism)
+    budget = float(trial.time_limit_s if time_limit_s is None else time_limit_s)
+    results = []
+    for learner in allowed:
+        if results and time.monotonic() - start > budget:
+            results.append((learner, None, None))
+            continue
+        model = learner_model(spark, tables_dir, learner)
+        results.append((learner, model, tr.f1_of(_validation_scores(spark, tables_dir, model))))
     ranked = sorted(results, key=lambda r: (r[2] is None, -(r[2] or 0.0), r[0]))
     rows = []
     for rank, (learner, _, score) in enumerate(ranked, start=1):
@@ -363,6 +368,22 @@ def batch_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def default_model_rollout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's latest request scored with the refitted default model and with the
+    model it replaces, showing whose recommendation changes."""
+    p = table(spark, tables_dir, "profiles").where(F.col("company_id").isNotNull())
+    order = [F.col("submitted_at").desc(), F.col("request_id").desc(), F.col("received_at").asc(), F.col("src_file").asc()]
+    rows = unit_features(first_per_key(p, ["company_id"], order), MEASURES)
+    chance = vector_to_array("probability")[1]
+    scored = rollout_model(spark, tables_dir).transform(rows).select(*rows.columns, chance.alias("new"))
+    scored = default_model(spark, tables_dir).transform(scored).select("company_id", "request_id", "new", chance.alias("old"))
+    new, old = (F.when(F.col(c) >= 0.5, "Avoid").otherwise("Invest") for c in ("new", "old"))
+    return scored.select(
+        "company_id", "request_id", F.col("new").alias("probability"), new.alias("recommendation"),
+        F.col("old").alias("previous_probability"), old.alias("previous_recommendation"), (new != old).alias("changed"),
+    )
+
+
 def unified_company_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every unified company scored with the saved model, with risk status and advice."""
     uni = unified_companies(table(spark, tables_dir, "financials"), table(spark, tables_dir, "ratios"), parse="unit_double")

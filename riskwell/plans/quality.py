@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -392,3 +394,34 @@ PROFILE_SCHEMA_CONFORM_SQL = (
     + ", ".join(f"{sq.to_decimal(m)} AS {m}" for m in MEASURES)
     + ", request_id, submitted_at, received_at, src_file FROM profiles"
 )
+
+
+SOURCE_FRESHNESS_SQL = """
+WITH rows AS (
+  SELECT company_id, 'financials' AS source, received_at FROM financials
+  UNION ALL SELECT ID, 'ratios', received_at FROM ratios),
+now AS (SELECT max(received_at) AS scored_at FROM rows),
+companies AS (SELECT DISTINCT company_id FROM rows WHERE company_id IS NOT NULL),
+latest AS (SELECT company_id, source, max(received_at) AS last_received FROM rows GROUP BY 1, 2)
+SELECT c.company_id, s.source, l.last_received,
+       CAST(floor((epoch_us(scored_at) - epoch_us(last_received)) / 86400000000) AS BIGINT) AS age_days
+FROM companies c CROSS JOIN (VALUES ('financials'), ('ratios')) s(source) CROSS JOIN now
+LEFT JOIN latest l ON l.company_id = c.company_id AND l.source = s.source
+"""
+
+
+def source_freshness(spark: SparkSession, tables_dir: str, scored_at: dt.datetime | None = None) -> DataFrame:
+    """Per company and source, the age of the latest delivery when the companies are scored.
+
+    `scored_at` is by default the latest delivery of either source.
+    """
+    fin = table(spark, tables_dir, "financials").select("company_id", F.lit("financials").alias("source"), "received_at")
+    rat = table(spark, tables_dir, "ratios").select(F.col("ID").alias("company_id"), F.lit("ratios").alias("source"), "received_at")
+    rows = fin.union(rat)
+    now = F.lit(scored_at or rows.agg(F.max("received_at")).first()[0]).cast("timestamp")
+    known = rows.where(F.col("company_id").isNotNull() & (F.col("received_at") <= now))
+    per_source = [F.max(F.when(F.col("source") == s, F.col("received_at"))).alias(s) for s in ("financials", "ratios")]
+    wide = known.groupBy("company_id").agg(*per_source)
+    long = wide.select("company_id", F.explode(F.create_map(F.lit("financials"), "financials", F.lit("ratios"), "ratios")).alias("source", "last_received"))
+    age = F.floor((F.unix_micros(now) - F.unix_micros("last_received")) / 86_400_000_000)
+    return long.withColumn("age_days", age.cast("long"))

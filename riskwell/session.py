@@ -27,6 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = _local_dirs.get(sc.applicationId)
     if not path:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"{_CONF} must name a folder that all executors share")
         path = tempfile.mkdtemp(prefix="riskwell-")
         _local_dirs[sc.applicationId] = path
     if sc.getCheckpointDir() is None:
@@ -34,19 +36,24 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def _input_tag(tables_dir: str) -> str:
-    """A tag of the input folder and its tables' modification times."""
-    root = os.path.abspath(tables_dir)
-    parts = [root]
-    for name in _TABLES:
-        f = os.path.join(root, f"{name}.parquet")
-        parts.append(str(os.path.getmtime(f)) if os.path.exists(f) else "-")
+def input_version(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = _TABLES) -> str:
+    """A tag of the tables' files: their paths, sizes and modification times in whatever store holds them."""
+    parts = [tables_dir.rstrip("/")]
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{parts[0]}/{name}.parquet")
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        found = []
+        while files is not None and files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+        parts += [name, *sorted(found)]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
 
 
 def dataset_dir(spark: SparkSession, purpose: str, tables_dir: str) -> str:
     """A stable folder for what a job derives from one version of the input tables."""
-    return _join(shared_dir(spark), purpose, _input_tag(tables_dir))
+    return _join(shared_dir(spark), purpose, input_version(spark, tables_dir))
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
