@@ -65,7 +65,7 @@ class PartKeys:
 
     def _range(self, i: int) -> tuple[int, int]:
         while len(self.bounds) < i + 2:
-            self.bounds.append(max(self.bounds[-1] + 1, self.bounds[-1] * 5 // 4))
+            self.bounds.append(max(self.bounds[-1] + 1, self.bounds[-1] * 3 // 2))
         return self.bounds[i], self.bounds[i + 1] - 1
 
     def __call__(self, shingles: np.ndarray) -> np.ndarray:
@@ -200,21 +200,26 @@ def near_duplicate_groups(
         for rows in portions(batches, "text"):
             sets = shingle_sets(rows["text"], words)
             sums = [[int(f(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets] for f in (mix, lambda x: mix(x ^ np.uint64(0x5BD1E995)))]
-            keys = [part_keys(s).astype(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [rows["id"], pa.array([len(s) for s in sets], pa.int64()), *[pa.array(s, pa.int64()) for s in sums],
-                 pa.array(keys, pa.list_(pa.int64()))],
-                names=["id", "n_shingles", "sum1", "sum2", "keys"],
+                [rows["id"], pa.array([len(s) for s in sets], pa.int64()), *[pa.array(s, pa.int64()) for s in sums]],
+                names=["id", "n_shingles", "sum1", "sum2"],
             )
 
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in portions(batches, "text"):
+            keys = [part_keys(s) for s in shingle_sets(rows["text"], words)]
+            owner = rows["id"].take(pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys])))
+            yield pa.RecordBatch.from_arrays([owner, pa.array(np.concatenate(keys).view(np.int64))], names=["id", "key"])
+
     same = ["n_shingles", "sum1", "sum2"]
-    described = saved(
-        texts.mapInArrow(describe, "id long, n_shingles long, sum1 long, sum2 long, keys array<long>"), "shingles"
-    )
-    distinct = described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("rep"), F.first("keys").alias("keys"))
-    keyed = distinct.select("rep", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("rep").alias("lead"), F.count("*").alias("n")).where("n > 1")
-    near = keyed.join(shared, "key").where("rep > lead").select(F.col("rep").alias("a"), F.col("lead").alias("b")).distinct()
+    described = saved(texts.mapInArrow(describe, "id long, n_shingles long, sum1 long, sum2 long"), "shingles")
+    distinct = described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("rep"))
+    # The keys are many: they are made anew for either use rather than stored.
+    keyed = texts.where("id is not null").mapInArrow(index, "id long, key long")
+    shared = keyed.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("last > lead")
+    near = keyed.join(shared.select("key", "lead"), "key").where("id > lead").select(F.col("id").alias("a"), F.col("lead").alias("b"))
+    # Of equal sets only the one with the smallest id goes on; a lead always is such a one.
+    near = near.distinct().join(distinct.select(F.col("rep").alias("a")).distinct(), "a", "left_semi")
     families = connected_components(near)
 
     sizes = described.groupBy("id").agg(F.max("n_shingles").alias("n"))
@@ -246,6 +251,6 @@ def near_duplicate_groups(
     reps = distinct.select(*same, "rep").join(groups, F.col("rep") == F.col("node"), "left")
     found = reps.select(*same, F.coalesce("component", "rep").alias("component_id"))
     return (
-        described.drop("keys").join(found, same, "left")
+        described.join(found, same, "left")
         .select(F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
     )
