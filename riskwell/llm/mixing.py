@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskwell.llm.texts import saved
 
-#: Topics by the first pattern that a text has; the rest is `general`.
+#: Topics by the first one of which a text has a phrase; the rest is `general`.
 TOPICS = {
-    "legal": r"(?i)all rights reserved|copyright|licen[cs]e",
-    "contact": r"[\w.]+@[\w.]+\.\w",
-    "tabular": r" \| ",
+    "legal": ["ll rights reserved", "opyright", "icense", "icence"],
+    "contact": ["@", "http://", "https://"],
+    "tabular": [" | "],
 }
 
 
-def topic_of(text: Column, topics: Mapping[str, str] = TOPICS) -> Column:
+def topic_of(text: Column, topics: Mapping[str, Sequence[str]] = TOPICS) -> Column:
     found = F.lit("general")
-    for name, pattern in reversed(topics.items()):
-        found = F.when(text.rlike(pattern), name).otherwise(found)
+    for name, phrases in reversed(topics.items()):
+        found = F.when(reduce(or_, [text.contains(p) for p in phrases]), name).otherwise(found)
     return found
 
 
@@ -28,10 +30,10 @@ DIMENSIONS = ["source", "lang", "topic"]
 
 
 def _mixed_by(text: Column) -> dict[str, Column]:
-    """A document's value of each dimension, and its white-space separated tokens (one at least)."""
+    """A document's value of each dimension, and its tokens: one per space, one at least."""
     text = F.coalesce(text, F.lit(""))
     values = {c: F.coalesce(F.col(c), F.lit("(none)")) for c in ("source", "lang")} | {"topic": topic_of(text)}
-    return values | {"tokens": F.greatest(F.lit(1), F.regexp_count(text, F.lit(r"\S+"))).cast("long")}
+    return values | {"tokens": F.greatest(F.lit(1), F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")}
 
 
 def mixture_rates(
