@@ -118,19 +118,27 @@ def test_packed_tokens_round_trip_without_padding(docs):
 
 
 def test_language_model_scores_equal_direct_backoff(docs):
-    data = [b"\0" * 4 + (t or "").encode() for t in TEXTS]
-    count = Counter(d[j - n + 1 : j + 1] for d in data for j in range(4, len(d)) for n in range(1, 6))
-    follow = Counter()
-    for gram, n in count.items():
-        follow[len(gram), gram[:-1]] += n
+    data = [tuple(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for t in TEXTS]
+    count = Counter(d[j - n : j] for d in data for j in range(1, len(d) + 1) for n in range(min(3, j) + 1))
 
-    def score(gram: bytes) -> float:
+    def score(gram: tuple) -> float:
         if count[gram] > 1:
-            return math.log((count[gram] - 1) / max(1, follow[len(gram), gram[:-1]] - 1))
-        return math.log(0.5 / follow[1, b""]) if len(gram) == 1 else score(gram[1:]) + math.log(0.4)
-
-    for r in language_model.score_documents(docs, portion_bytes=10_000).collect():
-        assert math.isclose(r.log_score, sum(score(data[r.doc_id][j - 4 : j + 1]) for j in range(4, len(data[r.doc_id]))), abs_tol=1e-6)
+            return math.log((count[gram] - 1) / (count[gram[:-1]] - 1))
+        return math.log(0.5 / count[()]) if len(gram) == 1 else score(gram[1:]) + math.log(0.4)
+
+    rows = language_model.score_documents(docs, portion_bytes=10_000).collect()
+    assert sorted((r.doc_id, r.n_words) for r in rows) == [(i, len(d)) for i, d in enumerate(data)]
+    for r in rows:
+        d = data[r.doc_id]
+        assert math.isclose(r.log_score, sum(score(d[max(0, j - 3) : j]) for j in range(1, len(d) + 1)), abs_tol=1e-6)
+
+
+def test_language_model_prefers_fluent_text_to_the_same_words_shuffled(spark):
+    phrases = [_text(12) for _ in range(20)]
+    rows = [(i, " ".join(random.choices(phrases, k=5))) for i in range(100)]
+    rows += [(100 + i, " ".join(random.sample(t.split(), 60))) for i, t in rows[:20]]
+    scores = {r.doc_id: r.score for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(scores[i] > scores[100 + i] + 1 for i in range(20))
 
 
 def test_winnowing_keeps_the_rightmost_least_run_of_every_window():
