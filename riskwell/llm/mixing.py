@@ -11,29 +11,38 @@ from pyspark.sql import functions as F
 
 from riskwell.llm.texts import saved
 
-#: Topics by the first one of which a text has a phrase; the rest is `general`.
+#: Topics by the first one of which a lower-cased text has a phrase, or a pattern around a phrase; the rest is `general`.
 TOPICS = {
-    "legal": ["ll rights reserved", "opyright", "icense", "icence"],
-    "contact": ["@", "http://", "https://"],
+    "legal": ["all rights reserved", "copyright", "license", "licence"],
+    "contact": [("@", r"[\w.]@[\w.-]+\.\w"), "http://", "https://"],
     "tabular": [" | "],
 }
 
 
-def topic_of(text: Column, topics: Mapping[str, Sequence[str]] = TOPICS) -> Column:
-    found = F.lit("general")
-    for name, phrases in reversed(topics.items()):
-        found = F.when(reduce(or_, [text.contains(p) for p in phrases]), name).otherwise(found)
-    return found
+def _has(text: Column, phrase: str | tuple[str, str]) -> Column:
+    """Whether the text has the phrase; of a (phrase, pattern) pair, the pattern is tried only where the phrase occurs."""
+    return text.contains(phrase) if isinstance(phrase, str) else text.contains(phrase[0]) & text.rlike(phrase[1])
+
+
+def topic_of(text: Column, topics: Mapping[str, Sequence[str | tuple[str, str]]] = TOPICS) -> Column:
+    def first_found(lower: Column) -> Column:
+        found = F.lit("general")
+        for name, phrases in reversed(topics.items()):
+            found = F.when(reduce(or_, [_has(lower, p) for p in phrases]), name).otherwise(found)
+        return found
+
+    # An array of one, so that each text is lower-cased once for all phrases.
+    return F.transform(F.array(F.lower(text)), first_found)[0]
 
 
 DIMENSIONS = ["source", "lang", "topic"]
 
 
 def _mixed_by(text: Column) -> dict[str, Column]:
-    """A document's value of each dimension, and its tokens: one per space, one at least."""
+    """A document's value of each dimension, and its white-space separated tokens (one at least)."""
     text = F.coalesce(text, F.lit(""))
     values = {c: F.coalesce(F.col(c), F.lit("(none)")) for c in ("source", "lang")} | {"topic": topic_of(text)}
-    return values | {"tokens": F.greatest(F.lit(1), F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")}
+    return values | {"tokens": F.greatest(F.lit(1), F.regexp_count(text, F.lit(r"\S+"))).cast("long")}
 
 
 def mixture_rates(

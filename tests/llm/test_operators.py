@@ -184,6 +184,17 @@ def test_mixture_meets_targets_where_tokens_suffice(spark):
     assert {r.doc_id for r in drawn.collect()} == {r.doc_id for r in mixed.where("sampled").collect()}
 
 
+def test_mixture_counts_words_and_finds_topics_whatever_the_case_and_spacing(spark):
+    # Made-up texts and addresses.
+    texts = {
+        "one\ntwo\tthree": (3, "general"), "    indented   text ": (2, "general"), "": (1, "general"), None: (1, "general"),
+        "ALL RIGHTS RESERVED": (3, "legal"), "MIT LICENSE": (2, "legal"), "an icense": (2, "general"),
+        "meet @ noon": (3, "general"), "@name said": (2, "general"), "write to Ann.B@Post-Box.example.com": (3, "contact"), "a | b": (3, "tabular"),
+    }
+    df = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert [(r.tokens, r.topic) for r in mixing.mix_documents(df).orderBy("doc_id").collect()] == list(texts.values())
+
+
 @pytest.mark.parametrize("job,label,least", [(queries.quality_scores, "quality", 0.9), (queries.toxicity_scores, "toxic", 0.85)])
 def test_held_out_labels_rank_well(spark, sf01, job, label, least):
     labels = spark.read.parquet(os.path.join(sf01, "labels.parquet"))
