@@ -46,7 +46,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def fingerprint_texts(
-    rows: DataFrame, text_cols: Sequence[str], keep: Sequence[str] = ("doc_id",), gram: int = 25, window: int = 100
+    rows: DataFrame, text_cols: Sequence[str], keep: Sequence[str] = ("doc_id",), gram: int = 8, window: int = 8
 ) -> DataFrame:
     """Fingerprint one or more text columns and compare each with the first.
 

@@ -151,6 +151,12 @@ def test_winnowing_keeps_the_rightmost_least_run_of_every_window():
     assert np.diff(first).tolist() == [first[1], 0, 0, 1, first[1]]
 
 
+def test_short_texts_stay_alike_after_half_is_replaced(spark):
+    rows = [(t, t[: n - n // 2] + other[: n // 2]) for n in (32, 60, 123, 200) for t, other in [(_text(99)[:n], _text(99)) for _ in range(20)]]
+    found = winnowing.fingerprint_texts(spark.createDataFrame(rows, "text string, edited string"), ["text", "edited"], []).collect()
+    assert len(found) == len(rows) and all(r.edited_likeness > 0 for r in found)
+
+
 def test_equal_texts_have_equal_fingerprints(docs):
     rows = winnowing.fingerprint_texts(docs.withColumn("other", F.col("text")), ["text", "other"]).collect()
     assert len(rows) == len(TEXTS) and all(r.text_fingerprint == r.other_fingerprint and r.other_likeness == 1 for r in rows)
