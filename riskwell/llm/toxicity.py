@@ -45,7 +45,8 @@ def learn_lexicon(
     `purity` or more must be toxic, and they must be `least_texts` and
     `least_share` of all toxic texts at least, with as many different following
     words, so that what many copies of one text share doesn't count. The terms that occur in most toxic
-    texts come first; words that a chosen beginning covers are left out.
+    texts come first. Longer beginnings that a chosen one covers are left out; whole
+    words stay beside it, as only they are also found misspelled.
     """
     least = max(least_texts, least_share * labelled.where("label = 1").count())
     totals = labelled.mapInArrow(_term_counts, "term string, clean bigint, toxic bigint").groupBy("term")
@@ -79,7 +80,7 @@ def learn_lexicon(
         stem = row.term.rstrip("*")
         if row.term.endswith("*") and any(w.startswith(stem) and n >= 0.9 * row.toxic for w, n in words.items()):
             continue
-        if any(t.endswith("*") and stem.startswith(t[:-1]) for t in chosen):
+        if row.term.endswith("*") and any(t.endswith("*") and stem.startswith(t[:-1]) for t in chosen):
             continue
         chosen.append(row.term)
         if len(chosen) == most_terms:
@@ -88,7 +89,7 @@ def learn_lexicon(
 
 
 class FuzzyLexicon:
-    """One automaton for all words within one edit of a term.
+    """One automaton for all words within one edit of a term; two swapped neighbours are one edit.
 
     The Levenshtein automata of all terms are run along the terms' trie; the
     reachable sets of (trie node, edits so far) become the states of one table.
@@ -128,10 +129,13 @@ class FuzzyLexicon:
         for state in queue:
             row = [0]
             for letter in range(1, len(letters) + 2):
-                after = {(children[node][letter], edits) for node, edits in state if letter in children[node]}
+                after = {(children[node][letter], edits) for node, edits in state if edits >= 0 and letter in children[node]}
+                after |= {(node, 1) for node, edits in state if edits == -letter}
                 for node, edits in state:
                     if not edits:
                         after |= {(node, 1), *((child, 1) for child in children[node].values())}
+                        # The second letter came first: what is left to come is kept as a negative number.
+                        after |= {(children[child][letter], -first) for first, child in children[node].items() if letter in children[child]}
                 after = closed(after)
                 if after not in numbers:
                     numbers[after] = len(numbers)
@@ -142,7 +146,7 @@ class FuzzyLexicon:
         #: For each state, 0: no term, else 3 x the term's number + 1: as written, 2: with an edit, 3: a beginning.
         self.match = np.zeros(len(numbers), np.int32)
         for state, number in numbers.items():
-            found = [(2 if edits and node not in plain else 1, word_end[node]) for node, edits in state if node in word_end]
+            found = [(2 if edits and node not in plain else 1, word_end[node]) for node, edits in state if edits >= 0 and node in word_end]
             found = [(3, stem_end[node]) for node, _ in state if node in stem_end] or found
             if found:
                 kind, term = min(found)

@@ -219,6 +219,16 @@ def test_a_misspelled_term_is_found_and_a_quoted_one_weighs_less():
     assert min(plain, longer, digit, stem) > 0.7 > quoted > max(other, *clean)
 
 
+def test_words_with_common_inflections_are_also_found_misspelled(spark):
+    # Made-up abuse.
+    words = ["idiot", "idiots", "idiotic"]
+    rows = [(f"you {words[i % 3]} {WORDS[i]}x{i}", 1) for i in range(60)] + [(f"a fine day {WORDS[i]}", 0) for i in range(60)]
+    terms = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    assert any(t.endswith("*") for t in terms) and "idiot" in terms
+    found = toxicity.FuzzyLexicon(terms).find(np.array([ord(c) for c in "idoit 1diot idiotically ideal"], np.uint32))
+    assert found[0].tolist() == [0, 6, 12]
+
+
 def test_empty_tables_give_empty_results(spark, empty, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
