@@ -37,7 +37,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_lexicon(
-    labelled: DataFrame, most_terms: int = 64, purity: float = 0.9, least_texts: int = 5, least_share: float = 0.01
+    labelled: DataFrame, purity: float = 0.9, least_texts: int = 5, least_share: float = 0.01
 ) -> list[str]:
     """Words, and beginnings of words (ending in `*`), that hardly occur outside toxic texts.
 
@@ -54,7 +54,6 @@ def learn_lexicon(
         totals.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where((F.col("toxic") >= least) & (F.col("toxic") >= purity * (F.col("toxic") + F.col("clean"))))
         .orderBy(F.desc("toxic"), F.length("term"), "term")
-        .limit(50 * most_terms)
         .collect()
     )
     candidates = {r.term for r in ranked}
@@ -83,8 +82,6 @@ def learn_lexicon(
         if row.term.endswith("*") and any(t.endswith("*") and stem.startswith(t[:-1]) for t in chosen):
             continue
         chosen.append(row.term)
-        if len(chosen) == most_terms:
-            break
     return chosen
 
 

@@ -229,6 +229,13 @@ def test_words_with_common_inflections_are_also_found_misspelled(spark):
     assert found[0].tolist() == [0, 6, 12]
 
 
+def test_the_lexicon_takes_every_term_that_qualifies(spark):
+    # Made-up terms.
+    terms = ["".join(p) for p in zip("abcdefghij" * 10, "abcdefghij" * 10, [c for c in "klmnopqrst" for _ in range(10)], "uvwxyzuvwx" * 10)]
+    rows = [(" ".join(f"{t} n{i}x{k}" for k, t in enumerate(terms)), 1) for i in range(10)]
+    assert set(terms) <= set(toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int")))
+
+
 def test_empty_tables_give_empty_results(spark, empty, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
