@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskwell.llm import embedding_dedup, jaccard_join, language_model, mixing, packing, quality, repeats, toxicity, url_filter
+from riskwell.llm import (
+    collocations,
+    embedding_dedup,
+    jaccard_join,
+    language_model,
+    mixing,
+    packing,
+    page_text,
+    quality,
+    repeats,
+    toxicity,
+    url_filter,
+)
 from riskwell.sources.tables import read_table
 
 #: Sections of the web that the corpus takes or leaves whatever their pages look like.
@@ -84,3 +96,13 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their runs of three words."""
     return jaccard_join.near_duplicate_groups(read_table(spark, tables_dir, "documents"), percent=90, words=3)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every crawled page."""
+    return page_text.extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def collocations_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 closest phrases of two to four words."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"))

@@ -14,6 +14,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 #: A fixed random 64-bit value for each byte.
 BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Each byte with A-Z lower-cased.
+LOWER = np.arange(256, dtype=np.uint8) + 32 * np.isin(np.arange(256), range(65, 91)).astype(np.uint8)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -79,6 +81,24 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
+def runs(inside: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each maximal run of marked positions begins and ends; no run crosses one of `starts`."""
+    edge = np.zeros(len(inside) + 1, bool)
+    edge[starts] = True
+    begin = inside & edge[:-1]
+    begin[1:] |= inside[1:] & ~inside[:-1]
+    end = inside & edge[1:]
+    end[:-1] |= inside[:-1] & ~inside[1:]
+    return np.flatnonzero(begin), np.flatnonzero(end) + 1
+
+
+def spans_as_binary(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The bytes of each span as one value of a binary column."""
+    offsets = np.append(0, np.cumsum(end - begin)).astype(np.int32)
+    cut = data[spread(begin, end - begin)]
+    return pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(cut)])
+
+
 class SpanHasher:
     """64-bit hashes of any spans of an array of bytes or code points, from one pass of prefix sums."""
 
