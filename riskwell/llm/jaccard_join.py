@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskwell.llm.components import connected_components
@@ -88,6 +88,69 @@ class PartKeys:
         return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+#: Cells of a sketch: the sets are cut by hash into so many parts, and each keeps one byte of its part's least shingle.
+SKETCH_CELLS = 128
+
+
+def sketch(shingles: np.ndarray) -> bytes:
+    """A short summary of a sorted set; the share of equal cells of two sets estimates their similarity."""
+    cells = np.zeros(SKETCH_CELLS, np.uint8)
+    cell, first = np.unique(shingles >> np.uint64(64 - SKETCH_CELLS.bit_length() + 1), return_index=True)
+    cells[cell.astype(np.int64)] = mix(shingles[first]) % np.uint64(255) + np.uint64(1)
+    return cells.tobytes()
+
+
+def _may_be_near(one: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sketches differ little enough; a linked pair fails with a chance of about one in a billion."""
+    filled = np.maximum(((one | others) > 0).sum(axis=1), 1)
+    equal = ((one == others) & (one > 0)).sum(axis=1)
+    share = percent / 100
+    return equal >= filled * share - 6 * np.sqrt(filled * share * (1 - share)) - 1
+
+
+def _near_sketches(percent: int):
+    """From rows sorted by `key`, `i` and `j`: links that connect all sketches of a group that may be near each other."""
+
+    def search(rows: pa.Table, first: np.ndarray) -> pa.RecordBatch:
+        ids = rows["id"].to_numpy()
+        cells = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH_CELLS)
+        size = np.diff(np.append(first, len(rows)))
+        pair = first[size == 2]
+        pair = pair[_may_be_near(cells[pair], cells[pair + 1], percent)]
+        links = [np.stack([ids[pair], ids[pair + 1]])]
+        for start, n in zip(first[size > 2].tolist(), size[size > 2].tolist()):
+            group, own = np.arange(n), cells[start : start + n]
+            for k in range(n - 1):
+                near = k + 1 + np.flatnonzero(_may_be_near(own[k], own[k + 1 :], percent))
+                near = near[group[near] != group[k]]
+                _, one_each = np.unique(group[near], return_index=True)
+                links.append(np.stack([np.full(len(one_each), ids[start + k]), ids[start + near[one_each]]]))
+                group[np.isin(group, group[near])] = group[k]
+        a, b = np.concatenate(links, axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, rows]).combine_chunks() if rest is not None else rows
+            keys = np.stack([rows[c].to_numpy() for c in ("key", "i", "j")])
+            first = np.append(0, np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1)
+            if len(first) > 1:
+                yield search(rows.slice(0, first[-1]), first[:-1])
+            rest = rows.slice(first[-1])
+        if rest is not None and len(rest):
+            yield search(rest, np.zeros(1, np.int64))
+
+    return near
+
+
+def _pairs_of_blocks(blocks: Column, block: Column) -> Column:
+    """The pairs (`i`, `j`) of blocks for which a member of `block` is needed, so that all of a group's members meet."""
+    other = F.when(blocks == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), blocks - 1), block))
+    return F.explode(F.transform(other, lambda o: F.struct(F.least(block, o).alias("i"), F.greatest(block, o).alias("j"))))
+
+
 class SignatureTree:
     """Sets in order of size under nodes that hold the union of their bitmaps and their range of sizes."""
 
@@ -182,9 +245,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of `percent` / 100 or more.
 
-    Equal sets are joined first. Sets that share a part key form families that
-    contain every link; each family's texts are brought together and searched
-    with a signature tree. A family beyond `most_sets` sets or `most_shingles`
+    Equal sets are joined first. Sets that share a part key are compared by short
+    sketches, which tell sets that only share a phrase from near ones. Those left
+    form families that contain every link; each family's texts are brought together
+    and searched with a signature tree. A family beyond `most_sets` sets or `most_shingles`
     shingles is dealt into blocks, and each pair of blocks is searched by a task of
     its own.
 
@@ -201,8 +265,9 @@ def near_duplicate_groups(
             sets = shingle_sets(rows["text"], words)
             sums = [[int(f(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets] for f in (mix, lambda x: mix(x ^ np.uint64(0x5BD1E995)))]
             yield pa.RecordBatch.from_arrays(
-                [rows["id"], pa.array([len(s) for s in sets], pa.int64()), *[pa.array(s, pa.int64()) for s in sums]],
-                names=["id", "n_shingles", "sum1", "sum2"],
+                [rows["id"], pa.array([len(s) for s in sets], pa.int64()), *[pa.array(s, pa.int64()) for s in sums],
+                 pa.array([sketch(s) for s in sets], pa.binary())],
+                names=["id", "n_shingles", "sum1", "sum2", "sketch"],
             )
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,14 +277,18 @@ def near_duplicate_groups(
             yield pa.RecordBatch.from_arrays([owner, pa.array(np.concatenate(keys).view(np.int64))], names=["id", "key"])
 
     same = ["n_shingles", "sum1", "sum2"]
-    described = saved(texts.mapInArrow(describe, "id long, n_shingles long, sum1 long, sum2 long"), "shingles")
+    described = saved(texts.mapInArrow(describe, "id long, n_shingles long, sum1 long, sum2 long, sketch binary"), "shingles")
     distinct = described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("rep"))
     # The keys are many: they are made anew for either use rather than stored.
     keyed = texts.where("id is not null").mapInArrow(index, "id long, key long")
-    shared = keyed.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("last > lead")
-    near = keyed.join(shared.select("key", "lead"), "key").where("id > lead").select(F.col("id").alias("a"), F.col("lead").alias("b"))
-    # Of equal sets only the one with the smallest id goes on; a lead always is such a one.
-    near = near.distinct().join(distinct.select(F.col("rep").alias("a")).distinct(), "a", "left_semi")
+    shared = keyed.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last"), F.count("*").alias("n")).where("last > lead")
+    shared = shared.select("key", F.ceil(F.col("n") / most_sets).cast("int").alias("blocks"))
+    # Of equal sets only the one with the smallest id goes on.
+    reps = described.join(distinct.select(F.col("rep").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
+    members = keyed.join(shared, "key").distinct().join(reps.select("id", "sketch"), "id")
+    pairs = _pairs_of_blocks(F.col("blocks"), F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    members = members.select("key", pairs.alias("pair"), "id", "sketch").select("key", "pair.i", "pair.j", "id", "sketch")
+    near = members.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(_near_sketches(percent), "a long, b long")
     families = connected_components(near)
 
     sizes = described.groupBy("id").agg(F.max("n_shingles").alias("n"))
@@ -227,16 +296,8 @@ def near_duplicate_groups(
     blocks = sized.groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / most_sets, F.sum("n") / most_shingles)).cast("int").alias("blocks")
     )
-    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))
-    )
-    tasks = (
-        families.join(blocks, "component")
-        .withColumn("block", block)
-        .select("node", "component", "block", F.explode(other).alias("other"))
-        .select("node", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    )
+    pairs = _pairs_of_blocks(F.col("blocks"), F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    tasks = families.join(blocks, "component").select("node", "component", pairs.alias("pair")).select("node", "component", "pair.i", "pair.j")
 
     def search(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
