@@ -22,7 +22,7 @@ from riskwell.models import ensembles as ens
 from riskwell.models import evaluation as ev
 from riskwell.models import training as tr
 from riskwell.models.learners import pipeline
-from riskwell.models.scoring import batch_score, unit_features
+from riskwell.models.scoring import batch_score, top_effects, unit_features
 from riskwell.models.trials import read_trial
 from riskwell.operators import feed
 from riskwell.operators.analysis import rank_indicators
@@ -357,12 +357,23 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unit_features(feed.first_deliveries(table(spark, tables_dir, "profiles")), MEASURES)
 
 
+def _latest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's latest request, measures as unit-range doubles."""
+    p = table(spark, tables_dir, "profiles").where(F.col("company_id").isNotNull())
+    return unit_features(first_per_key(p, ["company_id"], [F.col("submitted_at").desc(), F.col("request_id").desc()]), MEASURES)
+
+
+def recommendation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three measures that speak most against each company that the saved model says to avoid."""
+    model = default_model(spark, tables_dir)
+    avoided = tr.probability(model, _latest_requests(spark, tables_dir), ["company_id", *MEASURES]).where("probability >= 0.5")
+    return top_effects(model, avoided, "company_id", MEASURES)
+
+
 def batch_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability, risk status and invest-or-avoid advice for each company in the feed,
     scored on its latest request with the saved model; written to the recommendations table."""
-    p = table(spark, tables_dir, "profiles").where(F.col("company_id").isNotNull())
-    latest = first_per_key(p, ["company_id"], [F.col("submitted_at").desc(), F.col("request_id").desc()])
-    scored = batch_score(default_model(spark, tables_dir), unit_features(latest, MEASURES), ["company_id", "company"])
+    scored = batch_score(default_model(spark, tables_dir), _latest_requests(spark, tables_dir), ["company_id", "company"])
     path = dataset_dir(spark, "recommendations", tables_dir)
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
