@@ -19,9 +19,21 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 28, 29, 30, 31, 32])
-#: Last and first bytes of white space beyond ASCII; a space between two such is never a border.
-_WIDE_END = np.isin(np.arange(256), [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
-_WIDE_START = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+#: White space beyond ASCII, as the numbers that its two or three bytes form.
+_WIDE_SPACES = [
+    int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+]
+
+
+def _beside_wide_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether white space beyond ASCII ends just before, or begins just after, each of the positions."""
+    byte = lambda offset: data.take(at + offset, mode="wrap").astype(np.int64)
+    beside = np.zeros(len(at), bool)
+    for first in (-3, 1):
+        three = byte(first) << 16 | byte(first + 1) << 8 | byte(first + 2)
+        two = three & 0xFFFF if first < 0 else three >> 8
+        beside |= np.isin(three, _WIDE_SPACES) | np.isin(two, _WIDE_SPACES)
+    return beside
 
 
 class TextEncoder:
@@ -52,7 +64,9 @@ class TextEncoder:
         """All ids in one array, and where each text's ids start."""
         data, starts = text_bytes(texts)
         before, after = np.roll(data, 1), np.roll(data, -1)
-        border = (data == 32) & ~_SPACES[before] & ~_SPACES[after] & ~(_WIDE_END[before] & _WIDE_START[after])
+        border = (data == 32) & ~_SPACES[before] & ~_SPACES[after]
+        at = np.flatnonzero(border)
+        border[at[_beside_wide_space(data, at)]] = False
         filled = starts[:-1][np.diff(starts) > 0]
         border[filled] = True
         begin = np.flatnonzero(border)

@@ -96,7 +96,7 @@ class FuzzyLexicon:
 
     def __init__(self, terms: list[str], fuzzy_length: int = 5):
         letters = sorted(set("".join(terms)) - {"*"})
-        self.classes = np.zeros(1 << 16, np.uint8)
+        self.classes = np.zeros(1 << 16, np.uint16)
         for code in range(1 << 16):
             char = chr(code)
             if char.isalnum():

@@ -117,6 +117,26 @@ def test_packed_tokens_round_trip_without_padding(docs):
         assert total <= 512 and total & (total - 1) == 0
 
 
+def test_token_ids_do_not_depend_on_the_texts_beside_them():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encoder = packing.TextEncoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    parts = ["a", "é", "the", " ", " ", "  ", "\u00a0", "\u2003", "\u3000", "\x85", "\n", "“", "7"]
+    for _ in range(100):
+        texts = ["".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(20)]
+        ids, starts = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_a_lexicon_may_have_any_number_of_letters():
+    terms = [chr(0x4E00 + 3 * i) + chr(0x4E01 + 3 * i) for i in range(200)]
+    found = toxicity.FuzzyLexicon(terms).find(np.array([ord(c) for c in f"{terms[0]} {terms[-1]} {terms[0][0]}"], np.uint32))
+    assert found[0].tolist() == [0, 3]
+
+
 def test_language_model_scores_equal_direct_backoff(docs):
     data = [tuple(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for t in TEXTS]
     count = Counter(d[j - n : j] for d in data for j in range(1, len(d) + 1) for n in range(min(3, j) + 1))
