@@ -281,11 +281,11 @@ def near_duplicate_groups(
     distinct = described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("rep"))
     # The keys are many: they are made anew for either use rather than stored.
     keyed = texts.where("id is not null").mapInArrow(index, "id long, key long")
-    shared = keyed.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last"), F.count("*").alias("n")).where("last > lead")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = shared.select("key", F.ceil(F.col("n") / most_sets).cast("int").alias("blocks"))
     # Of equal sets only the one with the smallest id goes on.
     reps = described.join(distinct.select(F.col("rep").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
-    members = keyed.join(shared, "key").distinct().join(reps.select("id", "sketch"), "id")
+    members = keyed.join(shared, "key").join(reps.select("id", "sketch"), "id")
     pairs = _pairs_of_blocks(F.col("blocks"), F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     members = members.select("key", pairs.alias("pair"), "id", "sketch").select("key", "pair.i", "pair.j", "id", "sketch")
     near = members.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(_near_sketches(percent), "a long, b long")
