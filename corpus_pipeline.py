@@ -23,20 +23,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates (five words, 0.8).
 
-    Documents without an id all stay.
+    Documents without an id all stay. Of rows with the same id and text one stays.
     """
     groups = jaccard_join.near_duplicate_groups(docs, percent=80, words=5)
     others = groups.where("doc_id <> component_id").select("doc_id")
-    named = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    named = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
     return named.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 200 bytes or more, some 35 words, that occur more than once."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = repeats.remove_repeats(docs, length=200, as_text=True, keep=others)
-    cut = cut.withColumnRenamed("kept", "text").withColumn("n_chars", F.length("text").cast("long"))
-    return cut.select(*docs.columns)
+    columns = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    cut = repeats.remove_repeats(columns, length=200, as_text=True, keep=["document"])
+    changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    return cut.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def balance_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
