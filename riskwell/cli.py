@@ -13,9 +13,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from riskwell.plans import analysis, feed, ingest, modeling, quality, refresh
+from riskwell.plans import analysis, feed, history, ingest, modeling, quality, refresh, trials
 
-_MODULES = [analysis, quality, feed, modeling, ingest, refresh]
+_MODULES = [analysis, quality, feed, modeling, trials, history, ingest, refresh]
 # Shared inputs of the jobs, not jobs themselves.
 _INPUTS = {"prepared", "raw_joined_sources"}
 
