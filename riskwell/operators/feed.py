@@ -49,31 +49,6 @@ def current_profiles(profiles: DataFrame) -> DataFrame:
     return first_per_key(rows, ["company_id"], order)
 
 
-def merge_current(
-    state: tuple[DataFrame, DataFrame] | None, batch: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of profile rows into the current-profile state by company.
-
-    The state is two tables: each company's current row, and the distinct
-    (company_id, request_id) pairs seen so far. Merging takes the better row
-    per company and the union of pairs, so it is associative and commutative:
-    any order or split of batches gives the same state.
-    """
-    rows = current_profiles(batch)
-    pairs = batch.where(F.col("company_id").isNotNull()).select("company_id", "request_id").distinct()
-    if state is None:
-        return rows, pairs
-    old_rows, old_pairs = state
-    return current_profiles(old_rows.unionByName(rows)), old_pairs.unionByName(pairs).distinct()
-
-
-def current_table(state: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """The current-profile table: each company's current row and its distinct request count."""
-    rows, pairs = state
-    counts = pairs.groupBy("company_id").agg(F.count(F.lit(1)).alias("requests"))
-    return rows.join(counts, "company_id")
-
-
 def name_variants(profiles: DataFrame) -> DataFrame:
     """Per company: rows, exact spellings, normalised forms and the most frequent spelling.
 

@@ -11,8 +11,15 @@ from riskwell.models.trials import validate_trials
 from riskwell.plans import sqltext as sq
 from riskwell.plans.inputs import table
 from riskwell.schema import MEASURES
-from riskwell.session import run_dir
-from riskwell.sources.warehouse import zone_write
+from riskwell.session import dataset_dir, run_dir
+from riskwell.sources.merged import MergedTable
+from riskwell.sources.warehouse import path_exists, table_load, zone_write
+
+_CURRENT_COLUMNS = ["company_id", "request_id", "company", "submitted_at", "received_at", "src_file", *MEASURES]
+_CURRENT_SCHEMA = (
+    "company_id string, request_id bigint, company string, submitted_at timestamp, received_at timestamp, src_file string, "
+    + ", ".join(f"{m} string" for m in MEASURES)
+)
 
 
 def profile_request_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,24 +40,29 @@ def profile_request_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def latest_profile_per_company(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
-    """Current typed profile per company, merged batch by batch into a state table.
+def latest_profile_per_company(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Current typed profile per company, from a table into which new deliveries are merged.
 
-    The feed is split into `batches` groups of delivered files; each group is
-    merged into the state, which is written out after every merge so that the
-    lineage stays short.
+    Only files that the table under `state_dir` doesn't hold yet are merged. Any
+    order or split of files gives the same table. Without `state_dir`, each version
+    of the feed has a table of its own.
     """
-    p = table(spark, tables_dir, "profiles")
-    root = run_dir(spark, "current_profiles")
-    state = None
-    for i in range(batches):
-        batch = p.where(F.pmod(F.xxhash64("src_file"), F.lit(batches)) == i)
-        rows, pairs = feed.merge_current(state, batch)
-        rows.write.mode("overwrite").parquet(f"{root}/v{i}/rows")
-        pairs.write.mode("overwrite").parquet(f"{root}/v{i}/pairs")
-        state = (spark.read.parquet(f"{root}/v{i}/rows"), spark.read.parquet(f"{root}/v{i}/pairs"))
-    cur = feed.current_table(state)
-    return cur.select(
+    state = state_dir or dataset_dir(spark, "current_profiles", tables_dir)
+    current = MergedTable(spark, f"{state}/current", _CURRENT_SCHEMA, ["company_id"])
+    requests = MergedTable(spark, f"{state}/requests", "company_id string, request_id bigint", ["company_id", "request_id"])
+    new = table(spark, tables_dir, "profiles")
+    merged_files = f"{state}/merged_files"
+    if path_exists(spark, merged_files):
+        new = new.join(spark.read.schema("src_file string").parquet(merged_files), "src_file", "left_anti")
+    files = new.select("src_file").distinct().persist()
+    if not files.isEmpty():
+        known = new.where("company_id is not null")
+        current.merge(feed.current_profiles(known).select(*_CURRENT_COLUMNS), feed.current_profiles)
+        requests.merge(known.select("company_id", "request_id").distinct(), DataFrame.distinct)
+        table_load(files, merged_files)  # last: merging a file again changes nothing
+    files.unpersist()
+    counts = requests.read().groupBy("company_id").agg(F.count("*").alias("requests"))
+    return current.read().join(counts, "company_id").select(
         "company_id",
         "request_id",
         "company",

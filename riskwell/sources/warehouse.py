@@ -17,6 +17,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly beneath `path`; none when it doesn't exist."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()] if fs.exists(hpath) else []
+
+
 def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Create an empty Parquet table with `schema` at `path`; True when it was created."""
     if path_exists(spark, path):
