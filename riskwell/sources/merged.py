@@ -39,7 +39,7 @@ class MergedTable:
         """Merge `changes`, rows of the table's columns, into the table.
 
         `combine` gets the stored rows of the buckets concerned together with the
-        changes, and returns one row for each key among them. With the `batch_id`
+        changes, and returns the rows to keep, at most one per key. With the `batch_id`
         of a micro-batch, a batch that was merged already is left out.
         """
         latest = self._latest()
@@ -53,22 +53,22 @@ class MergedTable:
             touched = [r.bucket for r in changes.select(bucket.alias("bucket")).distinct().collect()]
             if not touched:
                 return
-            stored = self._rows({b: folders[b] for b in touched if b in folders})
+            stored = self._rows({b: folders.get(b) for b in touched})
             folder = f"{self.root}/data/{uuid.uuid4().hex}"
             merged = combine(stored.unionByName(changes)).withColumn("bucket", bucket)
             merged.repartition("bucket").write.partitionBy("bucket").parquet(folder)
         finally:
             changes.unpersist()
-        folders |= dict.fromkeys(touched, folder)
+        filled = set(folder_names(self.spark, folder))
+        folders |= {b: folder if f"bucket={b}" in filled else None for b in touched}
         self._publish([(b, f, buckets, batch_id) for b, f in sorted(folders.items())])
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
 
-    def _rows(self, folders: dict[int, str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{f}/bucket={b}" for b, f in sorted(folders.items())])
+    def _rows(self, folders: dict[int, str | None]) -> DataFrame:
+        paths = [f"{folder}/bucket={b}" for b, folder in sorted(folders.items()) if folder]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
     def _latest(self) -> list:
         """Where each bucket of the newest complete version lies; as many rows as buckets."""
