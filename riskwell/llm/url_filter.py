@@ -74,7 +74,8 @@ def judge_urls(
     """A verdict (`allow` or `block`) for every URL.
 
     `rules` are (rule, verdict) pairs; the longest that fits decides. The others
-    are judged by their path template: each host's paths form a tree in which
+    are judged by their path template: each host's paths form a tree, whose first
+    `depth` levels are single segments and whose last one is all that follows. In it,
     segments that name single pages, segments with fewer than `rare` pages among
     `many` siblings or more, and branches whose share of unwanted examples is within `similar` standard
     errors of their parent's become the wildcard `*`. Examples are the pages
@@ -97,17 +98,20 @@ def judge_urls(
         by_rule = F.when(F.col("rule") == rule, verdict).otherwise(by_rule)
     segments = F.split(F.substring("path", 2, 1 << 20), "/")
     urls = urls.withColumn("by_rule", by_rule)
-    for level in range(depth):
-        seg = F.coalesce(F.get(segments, F.lit(level)), F.lit(""))
-        urls = urls.withColumn(f"seg{level}", F.when(seg.rlike(VARIABLE), "*").otherwise(seg))
-    keys = ["host", *(f"seg{i}" for i in range(depth))]
+    plain = F.transform(segments, lambda s: F.when(s.rlike(VARIABLE), "*").otherwise(s))
+    urls = urls.withColumn("segments", plain)
+    single = [F.coalesce(F.get("segments", F.lit(i)), F.lit("")).alias(f"seg{i}") for i in range(depth)]
+    rest = F.array_join(F.slice("segments", depth + 1, F.size("segments")), "/").alias(f"seg{depth}")
+    urls = urls.select("*", *single, rest).drop("segments")
+    levels = depth + 1
+    keys = ["host", *(f"seg{i}" for i in range(levels))]
     suspect = F.col("host").rlike(r"(^|[.-])(" + "|".join(suspect_words) + r")([.-]|$)")
     example = F.when(suspect | (F.col("by_rule") == "block"), 1).when(F.col("by_rule") == "allow", 0)
     cells = urls.groupBy(*keys).agg(
         F.count("*").alias("pages"), F.count(example).alias("known"), F.coalesce(F.sum(example), F.lit(0)).alias("bad")
     )
-    cells = _template_tree(saved(cells, "url-templates"), depth, rare, many, similar)
-    nodes = ["host", *(f"node{i}" for i in range(depth))]
+    cells = _template_tree(saved(cells, "url-templates"), levels, rare, many, similar)
+    nodes = ["host", *(f"node{i}" for i in range(levels))]
     purity = (F.sum("bad") + prior * prior_pages) / (F.sum("known") + prior_pages)
     judged = cells.join(cells.groupBy(*nodes).agg(purity.alias("purity")), nodes)
     template = F.concat_ws("/", *nodes)
