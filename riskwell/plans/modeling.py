@@ -22,6 +22,7 @@ from riskwell.models import ensembles as ens
 from riskwell.models import evaluation as ev
 from riskwell.models import training as tr
 from riskwell.models.learners import pipeline
+from riskwell.models.random_trees import grow_trees, rule_scores
 from riskwell.models.scoring import batch_score, top_effects, unit_features
 from riskwell.models.trials import read_trial
 from riskwell.operators import feed
@@ -31,10 +32,10 @@ from riskwell.operators.latest import first_per_key
 from riskwell.operators.quantiles import exact_percentiles
 from riskwell.operators.unify import unified_companies
 from riskwell.plans import sqltext as sq
-from riskwell.plans.inputs import table, training_with_split
+from riskwell.plans.inputs import materialized, table, training_with_split
 from riskwell.schema import LIQUIDITY, MEASURES, PROFITABILITY
-from riskwell.session import dataset_dir
-from riskwell.sources.warehouse import path_exists
+from riskwell.session import dataset_dir, run_dir
+from riskwell.sources.warehouse import path_exists, table_load, warehouse_scan
 
 HOLDOUT = "holdout_boosted_trees"
 FOLDS = 5
@@ -121,8 +122,22 @@ def fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_extra_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validation scores of extremely randomised trees (no bootstrap, random feature subsets)."""
-    return _with_prediction(_validation_scores(spark, tables_dir, learner_model(spark, tables_dir, "extra_trees")))
+    """Validation scores of extremely randomised trees, whose cuts are drawn at random."""
+    held_out = _split(prepared(spark, tables_dir), "validation")
+    return _with_prediction(rule_scores(_random_trees(spark, tables_dir), held_out, MEASURES, ["company_id", "bankrupt"]))
+
+
+def _random_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules grown on the training rows, once per session and version of the input files."""
+    grow = lambda: grow_trees(_split(prepared(spark, tables_dir), "training"), MEASURES, "bankrupt")
+    return materialized(spark, tables_dir, "random_trees", grow, ("financials", "ratios", "bankruptcies"))
+
+
+def randomised_tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extremely randomised trees as a warehouse table of rules, with which companies can be scored in SQL."""
+    path = f"{run_dir(spark, 'warehouse')}/bankruptcy_rules"
+    table_load(_random_trees(spark, tables_dir), path)
+    return warehouse_scan(spark, path)
 
 
 def fit_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
