@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from riskwell.models.training import probability
+from riskwell.models.training import f1_of, load, probability
 from riskwell.plans import analysis, feed, ingest, modeling
 from riskwell.schema import LIQUIDITY
 
@@ -84,3 +84,13 @@ def test_cross_validation_uses_every_training_row_once(spark, sf01):
     assert sorted(folds.fold) == sorted(set(folds.fold)) and len(folds) == 5
     assert folds.rows.sum() == train.count() and folds.positives.sum() == train.where("bankrupt = 1").count()
     assert folds.f1.mean() > 2 * folds.positives.sum() / (folds.rows.sum() + folds.positives.sum())
+
+
+def test_grid_search_ranks_settings_by_the_saved_models_quality(spark, sf01):
+    grid = modeling.hyperparameter_grid_search(spark, sf01).orderBy("rank").toPandas()
+    assert len(grid[["max_depth", "rounds"]].drop_duplicates()) == 6 and grid["rank"].tolist() == [1, 2, 3, 4, 5, 6]
+    assert grid.validation_f1.is_monotonic_decreasing
+    best = load(f"{modeling.registry(spark, sf01)}/grid_best")
+    rows = modeling.prepared(spark, sf01).where("split = 'validation'")
+    assert f1_of(probability(best, rows, ["bankrupt"])) == pytest.approx(grid.validation_f1[0])
+    assert (best.stages[-1].getMaxDepth(), best.stages[-1].getMaxIter()) == (grid.max_depth[0], grid.rounds[0])
