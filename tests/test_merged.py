@@ -54,6 +54,24 @@ def test_a_batch_is_merged_once_and_a_failed_merge_changes_nothing(spark, tmp_pa
     assert contents(table) == {"a": 3}
 
 
+def test_a_large_table_is_not_written_again_for_every_small_merge(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), SCHEMA, ["k"], buckets=4, combine=newest, aside_from=20)
+    table.merge(spark.createDataFrame([(f"k{i}", 1) for i in range(40)], SCHEMA), batch_id=0)
+    before = set(table.read().inputFiles())
+    for batch_id in (1, 2, 2):
+        table.merge(spark.createDataFrame([(f"k{i}", batch_id + 1) for i in range(12)] + [(f"new{batch_id}", 1)], SCHEMA), batch_id=batch_id)
+    assert before < set(table.read().inputFiles())
+    expected = {f"k{i}": 3 if i < 12 else 1 for i in range(40)} | {"new1": 1, "new2": 1}
+    assert contents(table) == expected and table.read().count() == 42
+    # A merge with a rule of its own sees the rows as they are read.
+    table.merge(spark.createDataFrame([("k0", 5)], SCHEMA), lambda rows: rows.groupBy("k").agg(F.sum("v").cast("int").alias("v")))
+    assert contents(table) == expected | {"k0": 8}
+    # So many changes that they are merged into the buckets.
+    table.merge(spark.createDataFrame([(f"k{i}", 9) for i in range(40)] + [("k1", 8), ("k2", 8)], SCHEMA), batch_id=3)
+    assert contents(table) == {f"k{i}": 9 for i in range(40)} | {"new1": 1, "new2": 1}
+    assert not before & set(table.read().inputFiles())
+
+
 def test_current_profiles_take_in_new_files_only(spark, sf001, tmp_path):
     feed = spark.read.parquet(f"{sf001}/profiles.parquet")
     early = F.pmod(F.xxhash64("src_file"), F.lit(2)) == 0
