@@ -12,7 +12,8 @@ from riskwell.models.training import probability
 
 def unit_features(df: DataFrame, measures: list[str]) -> DataFrame:
     """Replace measure text with DOUBLE inside [0, 1] (anything else NULL)."""
-    return df.select(*[mx.to_unit_double(F.col(c)).alias(c) if c in measures else F.col(c) for c in df.columns])
+    others = [c for c in df.columns if c not in measures]
+    return mx.with_numbers(df, {c: F.col(c) for c in df.columns if c in measures}, "unit_double", others).select(df.columns)
 
 
 def recommend(scored: DataFrame, threshold: float = 0.5, p: str = "probability") -> DataFrame:

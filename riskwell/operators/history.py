@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskwell.functions.measures import with_numbers
 from riskwell.operators.latest import first_per_key
-from riskwell.operators.unify import PARSERS
 from riskwell.schema import FINANCIALS_KEY, FINANCIALS_MEASURES, MEASURES, RATIOS_KEY, RATIOS_MEASURES
 
 
@@ -19,14 +19,13 @@ def delivered_states(financials: DataFrame, ratios: DataFrame, parse: str = "dec
     latest row of each source up to then. A source that has not delivered yet gives
     NULLs; rows without a key are dropped. Both sources are shuffled once, by company.
     """
-    parser = PARSERS[parse]
 
     def delivered(df: DataFrame, key: str, measures: list[str], source: str) -> DataFrame:
         rows = df.where(F.col(key).isNotNull()).select(F.col(key).alias("company_id"), "received_at", "src_file", *measures)
         order = [F.col("src_file").desc(), *(F.col(m).asc_nulls_first() for m in measures)]
         rows = first_per_key(rows, ["company_id", "received_at"], order)
-        figures = F.struct(*[parser(F.col(m)).alias(m.lower()) for m in measures])
-        return rows.select("company_id", "received_at", figures.alias(source))
+        rows = with_numbers(rows, {m.lower(): F.col(m) for m in measures}, parse, ["company_id", "received_at"])
+        return rows.select("company_id", "received_at", F.struct(*[m.lower() for m in measures]).alias(source))
 
     fin = delivered(financials, FINANCIALS_KEY, FINANCIALS_MEASURES, "fin")
     rat = delivered(ratios, RATIOS_KEY, RATIOS_MEASURES, "rat")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskwell.functions import measures as mx
+from riskwell.functions.measures import with_numbers
 from riskwell.operators import feed
 from riskwell.models.trials import validate_trials
 from riskwell.plans import sqltext as sq
@@ -62,14 +62,8 @@ def latest_profile_per_company(spark: SparkSession, tables_dir: str, state_dir:
         table_load(files, merged_files)  # last: merging a file again changes nothing
     files.unpersist()
     counts = requests.read().groupBy("company_id").agg(F.count("*").alias("requests"))
-    return current.read().join(counts, "company_id").select(
-        "company_id",
-        "request_id",
-        "company",
-        "submitted_at",
-        "requests",
-        *[mx.to_decimal(m).alias(m) for m in MEASURES],
-    )
+    about = ["company_id", "request_id", "company", "submitted_at", "requests"]
+    return with_numbers(current.read().join(counts, "company_id"), {m: F.col(m) for m in MEASURES}, "decimal", about)
 
 
 def company_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -203,3 +203,15 @@ def test_cast_decimal_lenient_and_strict(spark):
     assert [r.v for r in cast_decimal(df, ["v"]).orderBy("k").collect()][1] is None
     with pytest.raises(Exception):
         cast_decimal(df, ["v"], strict=True).collect()
+
+
+def test_measures_parsed_together_equal_those_parsed_alone(spark):
+    texts = [" 0.5\t", "1.5", "-2", "6.4180E-01", "NaN", "1d", "#DIV/0!", "", None, "0.0000000005", "1e40"]
+    rows = spark.createDataFrame([(i, t, u) for i, (t, u) in enumerate(zip(texts, reversed(texts)))], "i int, a string, b string")
+    alone = {"text": lambda c: c, "decimal": mx.to_decimal, "double": mx.to_double, "unit_double": mx.to_unit_double,
+             "stored_double": lambda c: mx.to_decimal(c).cast("double")}
+    assert set(alone) == set(mx.PARSERS)
+    for name, parse in alone.items():
+        got = mx.with_numbers(rows, {"a": F.col("a"), "c": F.col("b")}, name, ["i"])
+        expected = rows.select("i", parse(F.col("a")).alias("a"), parse(F.col("b")).alias("c"))
+        assert got.schema == expected.schema and got.orderBy("i").collect() == expected.orderBy("i").collect()
