@@ -102,6 +102,24 @@ def test_presets_train_differently(spark, labelled, tmp_path):
         assert score(Ensemble.load(str(tmp_path / "winner"))) == score(outcome.final)
 
 
+def test_trials_share_the_fits_on_all_labelled_rows(labelled):
+    runner = TrialRunner(labelled, ["x", "y"])
+    first, second = (runner.run(_trial(p, excluded="GBM,CAT,FASTAI,NN_TORCH,XT,RF,XGB")).final for p in ("good_quality", "high_quality"))
+    assert first.layers[0]["linear"][0] is second.layers[0]["linear"][0]
+
+
+def test_a_fit_derives_its_rows_once_for_fill_values_and_once_for_all_passes(spark, labelled):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        read.add(1)
+        return x
+
+    rows = labelled.withColumn("y", F.udf(counted, "double")("y"))
+    tr.fit(rows, "linear", ["x", "y"])
+    assert read.value == 2 * rows.count()
+
+
 def test_no_candidate_starts_once_the_time_is_spent(labelled):
     ticks = iter(range(0, 10_000, 60))
     found = TrialRunner(labelled, ["x", "y"], clock=lambda: next(ticks)).run(_trial("medium_quality", "60"))
