@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,15 @@ def fit(train: DataFrame, learner: str, features: list[str], params: dict | None
     return PipelineModel([*filled.stages, *learned.stages])
 
 
+def after_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
+    """A boosted-tree model as it was after its first `rounds` rounds: later rounds only add trees."""
+    *filling, boosted = model.stages
+    java = boosted._java_obj
+    make = SparkContext.getOrCreate()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    first = make(java.uid(), java.trees()[:rounds], java.treeWeights()[:rounds], java.numFeatures(), java.numClasses())
+    return PipelineModel([*filling, boosted._copyValues(GBTClassificationModel(first), {boosted.maxIter: rounds})])
+
+
 def fit_many(jobs: list[Callable[[], object]], parallelism: int = 4) -> list:
     """Run independent fits concurrently; each is a distributed Spark job of its own."""
     if parallelism <= 1 or len(jobs) <= 1:

@@ -40,6 +40,15 @@ def test_saved_model_scores_as_before_saving(spark, sf01, prepared, tmp_path):
     assert before == after
 
 
+def test_first_rounds_of_boosted_trees_equal_a_shorter_fit(prepared, tmp_path):
+    short, long = (tr.fit(prepared, "boosted_trees", MEASURES, {"maxDepth": 2, "maxIter": n}) for n in (3, 6))
+    tr.save(tr.after_rounds(long, 3), str(tmp_path / "m"))
+    cut = tr.load(str(tmp_path / "m"))
+    assert (cut.stages[-1].getMaxIter(), cut.stages[-1].getNumTrees) == (3, 3)
+    scores = [{r.company_id: r.probability for r in tr.probability(m, prepared, ["company_id"]).collect()} for m in (short, cut)]
+    assert scores[1] == pytest.approx(scores[0])
+
+
 @pytest.mark.parametrize("job", ["fit_boosted_trees", "fit_random_forest", "fit_extra_trees", "fit_logistic", "fit_neural_net"])
 def test_learners_score_validation_and_beat_always_positive(spark, sf01, prepared, job):
     out = getattr(modeling, job)(spark, sf01)
