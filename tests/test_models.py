@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from riskwell.models import ensembles as ens
 from riskwell.models import training as tr
+from riskwell.models.scoring import fill_values
 from riskwell.plans import feed, modeling
 from riskwell.schema import MEASURES
 
@@ -120,3 +122,26 @@ def test_trial_settings_are_checked_in_order(spark, sf01):
     assert got["regression"].reason == "problem_type"
     assert got["bad_budget"].reason == "time_limit" and got["bad_budget"].time_limit_s is None
     assert got["text_ignored"].valid and got["text_ignored"].time_limit_s == 240
+
+
+def test_learners_of_a_fold_share_one_filling(spark):
+    rows = [(f"c{i}", i % 5, None if i % 7 == 0 else i / 100, int(i > 60)) for i in range(100)]
+    train = spark.createDataFrame(rows, "company_id string, fold int, debt double, bankrupt int")
+    bags = ens.fit_bags(train, ["random_forest", "linear"], ["debt"], 5)
+    for fold in range(5):
+        forest, linear = (bags[learner][fold] for learner in ("random_forest", "linear"))
+        assert forest.stages[0].uid == linear.stages[0].uid
+        known = [debt for _, f, debt, _ in rows if f != fold and debt is not None]
+        assert fill_values(linear)["debt"] == pytest.approx(sum(known) / len(known))
+
+
+def test_top_model_scores_each_row_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    def score(i):
+        scored.add(1)
+        return i / 100
+
+    rows = spark.range(100).select(F.udf(score, "double")("id").alias("p"), (F.col("id") > 60).cast("int").alias("bankrupt"))
+    ens.fit_meta(rows, ["p"])
+    assert scored.value == 100
